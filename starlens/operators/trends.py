@@ -83,7 +83,7 @@ def compare_periods(df: DataFrame, entity: Sequence[str], order: str, metric: st
     prev_sales, diff_prev = f"{prev}_sales", f"diff_{prev}"
     out = df.select(
         *df.columns,
-        F.try_divide(total, n.cast("decimal(20,0)")).cast("double").alias("avg_sales"),
+        F.try_divide(total.cast("double"), n).alias("avg_sales"),
         (v * n - total).alias("__gap"),
         F.lag(v).over(ordered).alias(prev_sales),
     )

@@ -25,11 +25,9 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return float(f"{v:.9g}")
+        return None if math.isnan(v) else v
     if isinstance(v, Decimal):
-        return float(f"{float(v):.12g}") if v == v else None
+        return float(v) if v == v else None
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
