@@ -232,3 +232,39 @@ def stream_customer_report(spark: SparkSession, folder: str, max_files_per_trigg
     _run(per_order.writeStream.outputMode("update").foreachBatch(write_batch),
          os.path.join(store, "checkpoint"))
     return report.current()
+
+
+# DuckDB statements for the final state of each stream, which equals the batch result
+# over the whole order-line table.
+STREAM_FACT_INGEST_SQL = "SELECT DISTINCT * FROM fact_sales"
+
+STREAM_DAILY_SALES_SQL = """
+SELECT order_date, CAST(sum(sales_amount) AS DECIMAL(28,2)) AS total_sales, CAST(count(*) AS BIGINT) AS total_lines
+FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1
+"""
+
+STREAM_DAILY_SALES_CUTOFF_SQL = """
+SELECT order_date, CAST(sum(sales_amount) AS DECIMAL(28,2)) AS total_sales, CAST(count(*) AS BIGINT) AS total_lines
+FROM fact_sales WHERE order_date IS NOT NULL AND CAST(load_ts AS DATE) - order_date <= 30 GROUP BY 1
+"""
+
+STREAM_MONTHLY_ACTIVE_CUSTOMERS_SQL = """
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month,
+       CAST(count(DISTINCT customer_key) AS BIGINT) AS total_customers,
+       CAST(sum(sales_amount) AS DECIMAL(28,2)) AS total_sales
+FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1
+"""
+
+STREAM_CUSTOMER_REPORT_SQL = """
+SELECT customer_key, total_orders, total_sales, total_quantity, last_order_date, lifespan,
+       CASE WHEN lifespan >= 12 AND total_sales > 5000 THEN 'VIP' WHEN lifespan >= 12 THEN 'Regular' ELSE 'New' END
+         AS customer_segment
+FROM (SELECT c.customer_key, CAST(count(DISTINCT f.order_number) AS BIGINT) AS total_orders,
+             CAST(sum(f.sales_amount) AS DECIMAL(28,2)) AS total_sales, CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
+             max(f.order_date) AS last_order_date,
+             CAST(trunc((((year(max(f.order_date))*12+month(max(f.order_date)))*32+day(max(f.order_date)))
+                        - ((year(min(f.order_date))*12+month(min(f.order_date)))*32+day(min(f.order_date)))) / 32) AS INTEGER)
+               AS lifespan
+      FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
+      WHERE f.order_date IS NOT NULL GROUP BY c.customer_key)
+"""
