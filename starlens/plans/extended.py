@@ -381,3 +381,67 @@ def customer_clusters(spark: SparkSession, folder: str, k: int = 4, as_of: str =
              .withColumn("cluster", (F.row_number().over(Window.orderBy(F.col("m").desc())) - 1).cast("int")))
     return (assigned.join(F.broadcast(order.select("raw_cluster", "cluster")), "raw_cluster")
             .select("customer_key", "recency_days", "frequency", "monetary", "cluster"))
+
+
+# ---- order size and country reports ----------------------------------------------------
+
+def order_size_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per calendar month and number of lines in the order, with their revenue and
+    average order value. Dated lines only; an order whose lines fall in two months counts
+    in each month with the lines of that month."""
+    dated = star(spark, folder).dated_sales()
+    orders = dated.groupBy(month_start("order_date").alias("order_month"), "order_number").agg(
+        F.count(F.lit(1)).alias("order_lines"), F.sum("sales_amount").alias("order_value"))
+    return (orders.groupBy("order_month", "order_lines").agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.sum("order_value").cast(MONEY_TOTAL).alias("total_sales"))
+        .withColumn("avg_order_value", (F.col("total_sales") / F.col("total_orders")).cast("double"))
+        .orderBy("order_month", "order_lines"))
+
+
+ORDER_SIZE_PROFILE_SQL = """
+SELECT order_month, order_lines, CAST(count(*) AS BIGINT) AS total_orders,
+       CAST(sum(order_value) AS DECIMAL(28,2)) AS total_sales,
+       CAST(sum(order_value) AS DOUBLE) / count(*) AS avg_order_value
+FROM (SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, order_number,
+             CAST(count(*) AS BIGINT) AS order_lines, sum(sales_amount) AS order_value
+      FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1, 2)
+GROUP BY 1, 2
+"""
+
+
+def customer_report_by_country(spark: SparkSession, folder: str, min_months: int = 12,
+                               vip_sales=5000) -> DataFrame:
+    """The lifetime customer report rolled up per customer country: buyers, VIP buyers,
+    revenue, orders, revenue per order and mean monthly spend of buyers with a lifespan.
+    Unknown customers and customers without a country form the NULL country."""
+    from starlens.operators.reports import customer_lifetime
+    s = star(spark, folder)
+    life = customer_lifetime(s.dated_sales(), s.customers, ("country",))
+    seg = customer_segment("lifespan", "total_sales", min_months, vip_sales)
+    spend = F.when(F.col("lifespan") > 0, F.col("total_sales") / F.col("lifespan"))
+    out = life.groupBy("country").agg(
+        F.count("customer_key").alias("buyers"),
+        F.count(F.when(F.col("customer_key").isNotNull() & (seg == "VIP"), True)).alias("vip_buyers"),
+        F.sum("total_sales").cast(MONEY_TOTAL).alias("total_sales"),
+        F.sum("total_orders").alias("total_orders"),
+        F.avg(spend.cast("double")).alias("avg_monthly_spend"))
+    return (out.withColumn("avg_order_value", (F.col("total_sales") / F.col("total_orders")).cast("double"))
+            .select("country", "buyers", "vip_buyers", "total_sales", "total_orders", "avg_order_value",
+                    "avg_monthly_spend")
+            .orderBy(F.col("total_sales").desc()))
+
+
+CUSTOMER_REPORT_BY_COUNTRY_SQL = f"""
+WITH life AS (
+  SELECT c.customer_key, c.country, count(DISTINCT f.order_number) AS total_orders, sum(f.sales_amount) AS total_sales,
+         {months_sql('min(f.order_date)', 'max(f.order_date)')} AS lifespan
+  FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
+  WHERE f.order_date IS NOT NULL GROUP BY c.customer_key, c.country)
+SELECT country, CAST(count(customer_key) AS BIGINT) AS buyers,
+       CAST(count(*) FILTER (WHERE customer_key IS NOT NULL AND lifespan >= 12 AND total_sales > 5000) AS BIGINT) AS vip_buyers,
+       CAST(sum(total_sales) AS DECIMAL(28,2)) AS total_sales, CAST(sum(total_orders) AS BIGINT) AS total_orders,
+       CAST(sum(total_sales) AS DOUBLE) / sum(total_orders) AS avg_order_value,
+       avg(CASE WHEN lifespan > 0 THEN CAST(total_sales AS DOUBLE) / lifespan END) AS avg_monthly_spend
+FROM life GROUP BY country
+"""

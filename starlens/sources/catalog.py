@@ -97,3 +97,20 @@ def upsert_products(products: DataFrame, revisions: DataFrame) -> DataFrame:
     cols = [f.name for f in PRODUCTS.fields]
     kept = products.join(revisions.select("product_key"), "product_key", "left_anti")
     return kept.select(*cols).unionByName(revisions.select(*cols))
+
+
+def read_product_csv(spark, path: str, mode: str = "FAILFAST") -> DataFrame:
+    """Read product catalogue CSV files (header line, CRLF or LF endings, unquoted
+    fields, empty fields as NULL, `dd-MM-yyyy` dates) with the declared product schema.
+
+    `FAILFAST` stops at the first malformed line; use `parse_lines` on the files' lines to
+    quarantine bad lines instead of stopping.
+    """
+    return (spark.read.schema(PRODUCTS)
+            .option("header", "true")
+            .option("dateFormat", DATE_FORMAT)
+            .option("quote", "\u0000")
+            .option("ignoreTrailingWhiteSpace", "false")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("mode", mode)
+            .csv(path))

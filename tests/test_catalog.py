@@ -84,3 +84,22 @@ def test_upsert_replaces_inserts_and_keeps(spark, delivery):
     again = {r.product_key: r for r in catalog.product_catalog_upsert(spark, delivery).collect()}
     assert again == first
     assert spark.table("dim_products").count() == 4
+
+
+def test_read_product_csv_file(spark, tmp_path):
+    from starlens.sources.catalog import read_product_csv
+    # A small catalogue file, made up for the test, with CRLF endings, an apostrophe, a
+    # slash, a zero cost, the literal n/a and empty fields.
+    text = "\r\n".join([
+        HEADER,
+        "1,210,AR-5381,Bike's Stand/Rack,AC_BR,Accessories,Racks,Yes,0,n/a,01-07-2013",
+        "2,211,FR-R92B-58,Frame 58,CO_RF,Components,Road Frames,No,1059,R ,01-07-2011",
+        "3,212,HL-U509,Helmet,,,,,,S,01-07-2012",
+    ]) + "\r\n"
+    path = tmp_path / "dim_products.csv"
+    path.write_bytes(text.encode("ascii"))
+    rows = {r.product_key: r for r in read_product_csv(spark, str(path)).collect()}
+    assert rows[1].product_name == "Bike's Stand/Rack" and rows[1].cost == Decimal("0.00")
+    assert rows[1].product_line == "n/a" and rows[1].start_date == dt.date(2013, 7, 1)
+    assert rows[2].product_line == "R " and rows[2].cost == Decimal("1059.00")
+    assert rows[3].category is None and rows[3].cost is None and rows[3].maintenance is None
