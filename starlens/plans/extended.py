@@ -55,9 +55,11 @@ def fact_sales_quality(spark: SparkSession, folder: str, late_days: int = 30) ->
         F.lit("unknown_customer").alias("check_name"), F.col("v").cast("bigint").alias("row_count"))
     unknown_p = _unknown_keys(f, s.products, "product_key").select(
         F.lit("unknown_product").alias("check_name"), F.col("v").cast("bigint").alias("row_count"))
-    repeated = (row_checks.select("rows").join(distinct_rows)
-                .select(F.lit("repeated_rows").alias("check_name"),
-                        (F.col("rows") - F.col("v")).cast("bigint").alias("row_count")))
+    # rows minus distinct rows, as a sum over two one-row frames (no join needed)
+    repeated = (row_checks.select(F.col("rows").alias("v"))
+                .unionByName(distinct_rows.select((-F.col("v")).alias("v")))
+                .agg(F.sum("v").cast("bigint").alias("row_count"))
+                .select(F.lit("repeated_rows").alias("check_name"), "row_count"))
     return rows.unionByName(unknown_c).unionByName(unknown_p).unionByName(repeated)
 
 

@@ -168,8 +168,7 @@ def stream_monthly_active_customers(spark: SparkSession, folder: str,
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
         pairs.upsert(changed, batch_id)
-        touched = pairs.current(batch_id).join(changed.select("order_month").distinct(), "order_month",
-                                               "left_semi")
+        touched = pairs.current(batch_id, only=changed, on=["order_month"])
         months.upsert(touched.groupBy("order_month").agg(
             F.count("customer_key").alias("total_customers"),
             F.sum("sales").cast(TOTAL).alias("total_sales")), batch_id)
@@ -215,7 +214,7 @@ def stream_customer_report(spark: SparkSession, folder: str, max_files_per_trigg
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
         orders.upsert(changed, batch_id)
-        touched = same_keys(orders.current(batch_id), changed, ["customer_key"])
+        touched = orders.current(batch_id, only=changed, on=["customer_key"])
         life = touched.groupBy("customer_key").agg(
             F.count_distinct("order_number").alias("total_orders"),
             F.sum("sales").cast(TOTAL).alias("total_sales"),

@@ -42,10 +42,19 @@ class KeyedTable:
         rows = self.spark.read.schema(self.stored_schema).parquet(self.path)
         return rows if upto is None else rows.where(F.col(BATCH) <= upto)
 
-    def current(self, upto: int | None = None) -> DataFrame:
-        """The latest version of every key (as of batch `upto`, if given)."""
+    def current(self, upto: int | None = None, only: DataFrame | None = None,
+                on: Sequence[str] = ()) -> DataFrame:
+        """The latest version of every key (as of batch `upto`, if given).
+
+        `only` restricts the result to rows matching it on the columns `on` (NULL equal
+        to NULL) before versions are compared, so a partitioned table reads only the
+        partitions of the matching values.
+        """
+        rows = self.versions(upto)
+        if only is not None:
+            rows = same_keys(rows, only, list(on))
         w = Window.partitionBy(*self.keys).orderBy(F.col(BATCH).desc())
-        latest = self.versions(upto).withColumn("__rn", F.row_number().over(w))
+        latest = rows.withColumn("__rn", F.row_number().over(w))
         return latest.where("__rn = 1").drop("__rn", BATCH)
 
 
