@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from starlens.functions import completed_months, month_start
 from starlens.operators.dimension import attach
 from starlens.operators.explore import as_rows
+from starlens.operators.intervals import day_gaps, histogram_quantiles
 from starlens.operators.ordering import rows_before
 from starlens.operators.ranking import rank_n
 from starlens.operators.segments import customer_segment
 from starlens.operators.trends import share
-from starlens.plans.common import REPORT_DATE, months_sql, star
+from starlens.plans.common import REPORT_DATE, months_sql, percent_text_sql, star
 from starlens.sources.schemas import SALES
 from starlens.publish import publish
 
@@ -447,3 +448,133 @@ SELECT country, CAST(count(customer_key) AS BIGINT) AS buyers,
        avg(CASE WHEN lifespan > 0 THEN CAST(total_sales AS DOUBLE) / lifespan END) AS avg_monthly_spend
 FROM life GROUP BY country
 """
+
+
+# ---- repeat purchases, subcategory mix and product versions -----------------------------
+
+def repeat_purchase_interval(spark: SparkSession, folder: str, min_months: int = 12,
+                             vip_sales=5000) -> DataFrame:
+    """How often buyers come back, per customer segment: buyers with two or more dated
+    orders, their intervals between consecutive orders, and the median, 90th percentile
+    (nearest rank) and mean interval in days.
+
+    An order's day is its earliest dated line, and orders on the same day are 0 days
+    apart. Only customers present in the customer table count, since unknown keys would
+    merge unrelated accounts. The segment is the customer report's rule applied to the
+    buyer's own lifespan and dated sales.
+    """
+    s = star(spark, folder)
+    orders = s.dated_sales().groupBy("customer_key", "order_number").agg(
+        F.sum("sales_amount").alias("s"), F.min("order_date").alias("order_day"),
+        F.max("order_date").alias("d1"))
+    # One row per buyer and day: bounded by the calendar however many orders a buyer has.
+    days = (orders.groupBy("customer_key", "order_day").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("s").alias("s"), F.max("d1").alias("d1"))
+        .join(s.customers.select("customer_key").where(F.col("customer_key").isNotNull()),
+              "customer_key", "left_semi"))
+    whole = Window.partitionBy("customer_key")
+    first_day = F.min("order_day").over(whole)
+    per_day = days.select(
+        "customer_key", "order_day", "orders",
+        F.sum("orders").over(whole).alias("total_orders"),
+        (F.col("order_day") == first_day).alias("is_first"),
+        F.datediff(F.max("order_day").over(whole), first_day).alias("span_days"),
+        customer_segment(completed_months(first_day, F.max("d1").over(whole)),
+                         F.sum("s").over(whole), min_months, vip_sales).alias("customer_segment"))
+    repeat = per_day.where(F.col("total_orders") >= 2)
+    hist = (day_gaps(repeat, ["customer_key"], "order_day", "orders", carry=["customer_segment"])
+            .groupBy("customer_segment", "gap").agg(F.sum("intervals").alias("intervals")))
+    quantiles = histogram_quantiles(hist, ["customer_segment"], "gap", "intervals",
+                                    {"median_days": 0.5, "p90_days": 0.9})
+    # Per buyer the gaps add up to the days from first to last order.
+    firsts = repeat.where("is_first")
+    summary = firsts.groupBy("customer_segment").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        (F.sum("total_orders") - F.count(F.lit(1))).alias("intervals"),
+        F.sum("span_days").alias("__days"))
+    return (summary.join(quantiles, "customer_segment")
+            .select("customer_segment", "buyers", "intervals", "median_days", "p90_days",
+                    (F.col("__days") / F.col("intervals")).alias("avg_days"))
+            .orderBy("customer_segment"))
+
+
+REPEAT_PURCHASE_INTERVAL_SQL = f"""
+WITH orders AS (
+  SELECT customer_key, order_number, min(order_date) AS order_day, max(order_date) AS d1,
+         sum(sales_amount) AS s
+  FROM fact_sales
+  WHERE order_date IS NOT NULL AND customer_key IN (SELECT customer_key FROM dim_customers)
+  GROUP BY 1, 2),
+buyer AS (
+  SELECT customer_key, sum(s) AS total_sales, {months_sql('min(order_day)', 'max(d1)')} AS lifespan
+  FROM orders GROUP BY 1),
+gaps AS (
+  SELECT o.customer_key,
+         CASE WHEN b.lifespan >= 12 AND b.total_sales > 5000 THEN 'VIP'
+              WHEN b.lifespan >= 12 THEN 'Regular' ELSE 'New' END AS customer_segment,
+         CAST(o.order_day - lag(o.order_day) OVER (PARTITION BY o.customer_key
+                                                   ORDER BY o.order_day, o.order_number) AS INTEGER) AS gap
+  FROM orders o JOIN buyer b USING (customer_key))
+SELECT customer_segment, CAST(count(DISTINCT customer_key) AS BIGINT) AS buyers,
+       CAST(count(gap) AS BIGINT) AS intervals, quantile_disc(gap, 0.5) AS median_days,
+       quantile_disc(gap, 0.9) AS p90_days, avg(gap) AS avg_days
+FROM gaps WHERE gap IS NOT NULL GROUP BY 1
+"""
+
+
+def subcategory_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product subcategory's share of its category's revenue per calendar year, to
+    show mix shifts inside a category. Dated lines only; lines of unknown products form
+    the NULL category and subcategory."""
+    s = star(spark, folder)
+    per_key = s.dated_sales().groupBy(F.year("order_date").alias("order_year"), "product_key").agg(
+        F.sum("sales_amount").alias("s"))
+    per_sub = (attach(per_key, s.products, "product_key", ("category", "subcategory"))
+               .groupBy("order_year", "category", "subcategory")
+               .agg(F.sum("s").cast(MONEY_TOTAL).alias("total_sales")))
+    return (share(per_sub, "total_sales", within=["order_year", "category"],
+                  total_name="category_sales", text_name="percentage_of_category",
+                  ratio_name="share_of_category")
+            .orderBy("order_year", "category", F.col("total_sales").desc()))
+
+
+SUBCATEGORY_SHARE_BY_YEAR_SQL = f"""
+SELECT order_year, category, subcategory, total_sales, category_sales,
+       {percent_text_sql('total_sales', 'category_sales')} AS percentage_of_category,
+       CAST(total_sales AS DOUBLE) / CAST(category_sales AS DOUBLE) AS share_of_category
+FROM (SELECT *, CAST(sum(total_sales) OVER (PARTITION BY order_year, category) AS DECIMAL(38,2)) AS category_sales
+      FROM (SELECT CAST(year(f.order_date) AS INTEGER) AS order_year, p.category, p.subcategory,
+                   CAST(sum(f.sales_amount) AS DECIMAL(28,2)) AS total_sales
+            FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
+            WHERE f.order_date IS NOT NULL GROUP BY 1, 2, 3))
+"""
+
+
+def product_version_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per product id summed over its versions (product keys): versions sold,
+    orders, revenue, quantity and first and last sale dates, to compare versions of one
+    product. All lines count; lines of unknown product keys form the NULL product id."""
+    s = star(spark, folder)
+    per_order = s.sales.groupBy("product_key", "order_number").agg(
+        F.sum("sales_amount").alias("s"), F.sum("quantity").alias("q"),
+        F.min("order_date").alias("d0"), F.max("order_date").alias("d1"))
+    return (attach(per_order, s.products, "product_key", ("product_id",))
+            .groupBy("product_id").agg(
+                F.count_distinct("product_key").alias("versions_sold"),
+                F.count_distinct("order_number").alias("total_orders"),
+                F.sum("s").cast(MONEY_TOTAL).alias("total_sales"),
+                F.sum("q").alias("total_quantity"),
+                F.min("d0").alias("first_sale_date"),
+                F.max("d1").alias("last_sale_date"))
+            .orderBy(F.col("total_sales").desc_nulls_last(), F.col("product_id").asc_nulls_first()))
+
+
+PRODUCT_VERSION_REVENUE_SQL = """
+SELECT p.product_id, CAST(count(DISTINCT p.product_key) AS BIGINT) AS versions_sold,
+       CAST(count(DISTINCT f.order_number) AS BIGINT) AS total_orders,
+       CAST(sum(f.sales_amount) AS DECIMAL(28,2)) AS total_sales,
+       CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
+       min(f.order_date) AS first_sale_date, max(f.order_date) AS last_sale_date
+FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
+GROUP BY 1
+"""
