@@ -1,7 +1,8 @@
 """Exact positions in a global order without moving all rows through one task.
 
-`rows_before` counts, for every row, the rows whose value comes strictly earlier in the
-order (ties share a count). It sorts only the distinct values: they are range-partitioned
+`value_positions` counts, for every distinct value, the rows whose value comes strictly
+earlier in the order (ties share a count); `rows_before` attaches those counts to every
+row. Only the distinct values are sorted: they are range-partitioned
 across the cluster, each range partition computes local running counts, and a table with
 one row per range partition supplies each partition's offset. A value held by a third of
 all rows is a single histogram row, so hot values do not skew the sort.
@@ -15,10 +16,10 @@ from pyspark.sql import functions as F
 from starlens.session import work_dir
 
 
-def rows_before(df: DataFrame, col: str, descending: bool = False, name: str = "rows_before",
-                total: str = "rows_total") -> DataFrame:
-    """Add `name` = rows of `df` strictly before this row's `col` value in the order, and
-    `total` = rows of `df`. Rows with a NULL `col` are dropped."""
+def value_positions(df: DataFrame, col: str, descending: bool = False, name: str = "rows_before",
+                    total: str = "rows_total") -> DataFrame:
+    """One row per distinct non-NULL `col` value of `df`: `name` = rows of `df` whose value
+    comes strictly earlier in the order, and `total` = rows of `df` with a value."""
     work_dir(df.sparkSession)  # a checkpoint folder must exist for the pinning below
     key = F.col(col).desc() if descending else F.col(col).asc()
     hist = (df.where(F.col(col).isNotNull()).groupBy(col)
@@ -35,6 +36,12 @@ def rows_before(df: DataFrame, col: str, descending: bool = False, name: str = "
         F.coalesce(F.sum("__pc").over(prior), F.lit(0)).alias("__off"),
         F.sum("__pc").over(Window.partitionBy()).alias(total))
     # One row per range partition, so its size is bounded by the partition count.
-    positioned = local.join(F.broadcast(offsets), "__part").select(
+    return local.join(F.broadcast(offsets), "__part").select(
         col, (F.col("__off") + F.col("__local")).alias(name), total)
-    return df.join(positioned, col)
+
+
+def rows_before(df: DataFrame, col: str, descending: bool = False, name: str = "rows_before",
+                total: str = "rows_total") -> DataFrame:
+    """Add `name` = rows of `df` strictly before this row's `col` value in the order, and
+    `total` = rows of `df`. Rows with a NULL `col` are dropped."""
+    return df.join(value_positions(df, col, descending, name, total), col)

@@ -11,7 +11,7 @@ from starlens.functions import completed_months, month_start
 from starlens.operators.dimension import attach
 from starlens.operators.explore import as_rows
 from starlens.operators.intervals import day_gaps, histogram_quantiles
-from starlens.operators.ordering import rows_before
+from starlens.operators.ordering import value_positions
 from starlens.operators.ranking import rank_n
 from starlens.operators.segments import customer_segment
 from starlens.operators.trends import share
@@ -282,18 +282,22 @@ GROUP BY 1, 2
 def rfm_scores(spark: SparkSession, folder: str, as_of: str = REPORT_DATE) -> DataFrame:
     """Recency, frequency and monetary value per buyer, each scored 1 to 5 against all
     buyers: score = 1 + floor(5 * w / n), w = buyers with a strictly worse value. Ties
-    share a score; positions are exact (see `rows_before`)."""
+    share a score; positions are exact (see `value_positions`)."""
     dated = star(spark, folder).dated_sales().where(F.col("customer_key").isNotNull())
     buyers = dated.groupBy("customer_key").agg(
         F.datediff(F.lit(as_of).cast("date"), F.max("order_date")).alias("recency_days"),
         F.count_distinct("order_number").alias("frequency"),
         F.sum("sales_amount").alias("monetary"))
-    scored = buyers
+    # Pinned once: the three rankings and the final joins all read the same buyer rows
+    # instead of re-aggregating the order lines for each of them.
+    pinned = buyers.checkpoint()
+    scored = pinned
     for measure, score, worse_first_desc in (("recency_days", "r_score", True),
                                              ("frequency", "f_score", False),
                                              ("monetary", "m_score", False)):
-        scored = rows_before(scored, measure, descending=worse_first_desc, name="__w", total="__n")
-        scored = (scored.withColumn(score, (F.floor(F.col("__w") * 5 / F.col("__n")) + 1).cast("int"))
+        pos = value_positions(pinned, measure, descending=worse_first_desc, name="__w", total="__n")
+        scored = (scored.join(pos, measure)
+                  .withColumn(score, (F.floor(F.col("__w") * 5 / F.col("__n")) + 1).cast("int"))
                   .drop("__w", "__n"))
     return scored.select(
         "customer_key", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score",
