@@ -377,6 +377,9 @@ def customer_clusters(spark: SparkSession, folder: str, k: int = 4, as_of: str =
         F.col("recency_days").cast("double").alias("f_r"),
         F.log1p(F.col("frequency").cast("double")).alias("f_f"),
         F.log1p(F.greatest(F.col("monetary").cast("double"), F.lit(0.0))).alias("f_m"))
+    # Pinned once: fitting the scaler and k-means, scoring and renumbering all read these
+    # rows, which would otherwise re-aggregate the order lines each time.
+    feats = feats.checkpoint()
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["f_r", "f_f", "f_m"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
