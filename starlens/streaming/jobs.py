@@ -65,9 +65,10 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, table: str, checkpoint:
 
     Repeats share `load_ts`, so the table is partitioned by its calendar month and each
     batch is compared only with the stored partitions of the load months it contains (the
-    semi-join lets Spark prune the other partitions). Each batch writes one file per
-    load month it touches. A replayed batch finds its own lines already
-    stored and appends nothing, so repeats are dropped across restarts too.
+    semi-join lets Spark prune the other partitions). Each batch writes about one file
+    per load month it touches; the rebalance lets adaptive execution split a month that
+    holds a large share of the batch over several writers. A replayed batch finds its own
+    lines already stored and appends nothing, so repeats are dropped across restarts too.
     """
     spark.createDataFrame([], INGESTED).write.mode("append").partitionBy("load_month").parquet(table)
 
@@ -76,7 +77,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, table: str, checkpoint:
         stored = spark.read.schema(INGESTED).parquet(table)
         touched = stored.join(fresh.select("load_month").distinct(), "load_month", "left_semi")
         new = same_keys(fresh, touched, SALES_COLUMNS, "left_anti")
-        (new.select(*[f.name for f in INGESTED.fields]).repartition("load_month")
+        (new.select(*[f.name for f in INGESTED.fields]).hint("rebalance", "load_month")
             .write.mode("append").partitionBy("load_month").parquet(table))
 
     _run(lines.writeStream.foreachBatch(write_batch), checkpoint)
