@@ -17,13 +17,17 @@ from starlens.session import work_dir
 
 
 def value_positions(df: DataFrame, col: str, descending: bool = False, name: str = "rows_before",
-                    total: str = "rows_total") -> DataFrame:
+                    total: str = "rows_total", weight: str | None = None) -> DataFrame:
     """One row per distinct non-NULL `col` value of `df`: `name` = rows of `df` whose value
-    comes strictly earlier in the order, and `total` = rows of `df` with a value."""
+    comes strictly earlier in the order, and `total` = rows of `df` with a value.
+
+    With `weight`, rows are not counted but their `weight` is summed (NULL weighs 0), so
+    `name` becomes a running total of that column up to, not including, the value."""
     work_dir(df.sparkSession)  # a checkpoint folder must exist for the pinning below
     key = F.col(col).desc() if descending else F.col(col).asc()
+    size = F.lit(1) if weight is None else F.coalesce(F.col(weight), F.lit(0))
     hist = (df.where(F.col(col).isNotNull()).groupBy(col)
-            .agg(F.count(F.lit(1)).alias("__cnt")))
+            .agg(F.sum(size).alias("__cnt")))
     # Range partitions are chosen by sampling; checkpointing pins one assignment so that
     # the local counts and the partition offsets below see the same partitions.
     ranged = hist.repartitionByRange(key).withColumn("__part", F.spark_partition_id()).checkpoint()
@@ -41,7 +45,8 @@ def value_positions(df: DataFrame, col: str, descending: bool = False, name: str
 
 
 def rows_before(df: DataFrame, col: str, descending: bool = False, name: str = "rows_before",
-                total: str = "rows_total") -> DataFrame:
+                total: str = "rows_total", weight: str | None = None) -> DataFrame:
     """Add `name` = rows of `df` strictly before this row's `col` value in the order, and
-    `total` = rows of `df`. Rows with a NULL `col` are dropped."""
-    return df.join(value_positions(df, col, descending, name, total), col)
+    `total` = rows of `df` (or the sums of `weight`, see `value_positions`). Rows with a
+    NULL `col` are dropped."""
+    return df.join(value_positions(df, col, descending, name, total, weight), col)

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starlens.functions import completed_months, month_start
+from starlens.functions import completed_months, first_match, month_start
 from starlens.operators.dimension import attach
 from starlens.operators.explore import as_rows
 from starlens.operators.intervals import day_gaps, histogram_quantiles
@@ -585,3 +585,53 @@ SELECT p.product_id, CAST(count(DISTINCT p.product_key) AS BIGINT) AS versions_s
 FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
 GROUP BY 1
 """
+
+
+# ---- revenue concentration -------------------------------------------------------------
+
+def product_abc_classes(spark: SparkSession, folder: str, a: float = 0.8, b: float = 0.95) -> DataFrame:
+    """Pareto (ABC) classes of sold products by revenue.
+
+    Products are ranked by revenue, best first, ties by product key. Each row carries the
+    revenue of all products ranked before it (`sales_before`), the total, and its
+    cumulative share including itself. Class A holds the products that start within the
+    first `a` of all revenue, B those that start within `b`, C the rest. Lines of unknown
+    products form one row with a NULL product key; a NULL revenue ranks as 0.
+
+    The running totals are exact for any number of products without sorting them in one
+    task (see `value_positions`).
+    """
+    s = star(spark, folder)
+    per_key = s.sales.groupBy("product_key").agg(F.sum("sales_amount").alias("v"))
+    per = (attach(per_key, s.products, "product_key", ("product_name", "category"))
+           .groupBy("product_key", "product_name", "category")
+           .agg(F.sum("v").cast(MONEY_TOTAL).alias("total_sales")))
+    weight = F.coalesce(F.col("total_sales"), F.lit(0))
+    ranked = per.select("*", weight.alias("__w"),
+                        F.struct((-weight).alias("r"), F.col("product_key").alias("k")).alias("__order"))
+    pos = value_positions(ranked, "__order", name="sales_before", total="overall_sales", weight="__w")
+    overall = F.col("overall_sales").cast("double")
+    before = F.try_divide(F.col("sales_before").cast("double"), overall)
+    return (ranked.join(pos, "__order")
+            .select("product_key", "product_name", "category", "total_sales", "sales_before",
+                    "overall_sales",
+                    F.try_divide((F.col("sales_before") + F.col("__w")).cast("double"), overall)
+                     .alias("cumulative_share"),
+                    first_match([(before < a, "A"), (before < b, "B")], "C").alias("abc_class"))
+            .orderBy("sales_before", F.col("product_key").asc_nulls_first()))
+
+
+PRODUCT_ABC_CLASSES_SQL = """
+WITH per AS (
+  SELECT p.product_key, p.product_name, p.category, CAST(sum(f.sales_amount) AS DECIMAL(28,2)) AS total_sales
+  FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key GROUP BY 1, 2, 3),
+w AS (SELECT *, coalesce(total_sales, 0) AS w FROM per),
+c AS (SELECT *, sum(w) OVER (ORDER BY w DESC, product_key ASC NULLS FIRST) - sum(w) OVER (PARTITION BY w, product_key) AS sales_before,
+             sum(w) OVER () AS overall_sales FROM w)
+SELECT product_key, product_name, category, total_sales, CAST(sales_before AS DECIMAL(38,2)) AS sales_before,
+       CAST(overall_sales AS DECIMAL(38,2)) AS overall_sales,
+       CASE WHEN overall_sales = 0 THEN NULL ELSE CAST(sales_before + w AS DOUBLE) / CAST(overall_sales AS DOUBLE) END AS cumulative_share,
+       CASE WHEN CAST(sales_before AS DOUBLE) / CAST(overall_sales AS DOUBLE) < 0.8 THEN 'A'
+            WHEN CAST(sales_before AS DOUBLE) / CAST(overall_sales AS DOUBLE) < 0.95 THEN 'B' ELSE 'C' END AS abc_class
+FROM c
+"""
