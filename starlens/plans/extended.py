@@ -635,3 +635,52 @@ SELECT product_key, product_name, category, total_sales, CAST(sales_before AS DE
             WHEN CAST(sales_before AS DOUBLE) / CAST(overall_sales AS DOUBLE) < 0.95 THEN 'B' ELSE 'C' END AS abc_class
 FROM c
 """
+
+
+def customer_revenue_concentration(spark: SparkSession, folder: str,
+                                   top_percents=(1, 5, 10, 20, 50)) -> DataFrame:
+    """How much revenue the best buyers bring: for each p in `top_percents`, the buyers
+    in the top p percent by revenue, their revenue and its share of all buyers' revenue.
+
+    A buyer is in the top p percent when fewer than p percent of all buyers have strictly
+    more revenue, so buyers tied at the cut are all in. Buyers are customers present in
+    the customer table with at least one line; NULL revenue counts as 0. Positions are
+    exact for any number of buyers (see `value_positions`); the result has one row per p.
+    """
+    s = star(spark, folder)
+    known = s.customers.select("customer_key").where(F.col("customer_key").isNotNull())
+    per = (s.sales.groupBy("customer_key").agg(F.coalesce(F.sum("sales_amount"), F.lit(0)).alias("v"))
+           .join(known, "customer_key", "left_semi"))
+    ranked = per.join(value_positions(per, "v", descending=True, name="ahead", total="buyers"), "v")
+    cols = []
+    for i, p in enumerate(top_percents):
+        inside = F.col("ahead") * 100 < F.col("buyers") * p
+        cols += [F.count_if(inside).alias(f"__n{i}"), F.sum(F.when(inside, F.col("v"))).alias(f"__s{i}")]
+    wide = ranked.agg(*cols, F.count(F.lit(1)).alias("total_buyers"),
+                      F.sum("v").cast(MONEY_TOTAL).alias("overall_sales"))
+    rows = F.inline(F.array(*[
+        F.struct(F.lit(p).alias("top_percent"), F.col(f"__n{i}").alias("buyers"),
+                 F.coalesce(F.col(f"__s{i}"), F.lit(0)).cast(MONEY_TOTAL).alias("total_sales"))
+        for i, p in enumerate(top_percents)]))
+    return (wide.select(rows, "total_buyers", "overall_sales")
+            .withColumn("share_of_sales", F.try_divide(F.col("total_sales").cast("double"),
+                                                       F.col("overall_sales").cast("double")))
+            .select("top_percent", "buyers", "total_buyers", "total_sales", "overall_sales", "share_of_sales"))
+
+
+def _concentration_sql(top_percents=(1, 5, 10, 20, 50)) -> str:
+    head = """
+WITH per AS (SELECT customer_key, coalesce(sum(sales_amount), 0) AS v FROM fact_sales
+             WHERE customer_key IN (SELECT customer_key FROM dim_customers) GROUP BY 1),
+r AS (SELECT v, rank() OVER (ORDER BY v DESC) - 1 AS ahead, count(*) OVER () AS n FROM per)
+"""
+    parts = [f"""SELECT {p} AS top_percent, CAST(count(*) FILTER (WHERE ahead * 100 < n * {p}) AS BIGINT) AS buyers,
+       CAST((SELECT count(*) FROM per) AS BIGINT) AS total_buyers,
+       CAST(coalesce(sum(v) FILTER (WHERE ahead * 100 < n * {p}), 0) AS DECIMAL(28,2)) AS total_sales,
+       CAST((SELECT sum(v) FROM per) AS DECIMAL(28,2)) AS overall_sales,
+       CAST(coalesce(sum(v) FILTER (WHERE ahead * 100 < n * {p}), 0) AS DOUBLE) / CAST((SELECT sum(v) FROM per) AS DOUBLE) AS share_of_sales
+FROM r""" for p in top_percents]
+    return head + "\nUNION ALL\n".join(parts)
+
+
+CUSTOMER_REVENUE_CONCENTRATION_SQL = _concentration_sql()
