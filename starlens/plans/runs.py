@@ -8,6 +8,7 @@ row per statement with the number of rows it produced, counted from the written
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,15 +21,25 @@ from starlens.publish import append_snapshot, publish, read_snapshots, run_folde
 from starlens.session import job_dir
 
 
-def run_script(spark: SparkSession, folder: str, statements: dict, job: str) -> DataFrame:
+def run_script(spark: SparkSession, folder: str, statements: dict, job: str,
+               parallel: int = 4) -> DataFrame:
     """Run `statements` (name -> function of (spark, folder)), write each result under its
-    own name and return (query_name, row_count) per statement."""
+    own name and return (query_name, row_count) per statement, in statement order.
+
+    The statements are independent, so up to `parallel` of them are submitted at once:
+    one small statement leaves most executor slots idle, and Spark's scheduler fills
+    them with the tasks of the other running jobs.
+    """
     out = run_folder(spark, job)
-    counts = []
-    for name, fn in statements.items():
-        written = publish(spark, fn(spark, folder), name, out)
-        counts.append(written.agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("query_name"), "row_count"))
+
+    def write(item):
+        name, fn = item
+        return publish(spark, fn(spark, folder), name, out)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        written = list(pool.map(write, statements.items()))
+    counts = [table.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("query_name"), "row_count")
+              for name, table in zip(statements, written)]
     return reduce(DataFrame.unionByName, counts)
 
 
