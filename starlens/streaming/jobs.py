@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,10 +144,27 @@ def late_lines(spark: SparkSession, folder: str) -> DataFrame:
         os.path.join(stream_store(spark, "stream_daily_sales_cutoff", folder), "late_lines"))
 
 
+# ---- distinct counts in a stream ------------------------------------------------------
+
+def count_first_seen(rows: DataFrame, group: Sequence[str], distinct: str, name: str,
+                     measures: DataFrame) -> DataFrame:
+    """Stream rows for one running aggregation per `group` that counts distinct values
+    exactly: one row with `name` = 1 for the first arrival of each (group, `distinct`)
+    pair, found by Spark's streaming de-duplication, and one row with `name` = 0 for every
+    row of `measures`, which carries the columns to sum or bound.
+
+    Both state stores are keyed (pairs seen; running values per group), so a micro-batch
+    costs in proportion to its own rows, never to the history. NULL values of `distinct`
+    are not counted, as in `count(DISTINCT ...)`.
+    """
+    firsts = (rows.where(F.col(distinct).isNotNull()).select(*group, distinct).dropDuplicates()
+              .select(*group, F.lit(1).alias(name)))
+    values = measures.withColumn(name, F.lit(0))
+    return values.unionByName(firsts, allowMissingColumns=True)
+
+
 # ---- distinct buyers per month ---------------------------------------------------------
 
-MONTH_PAIRS = StructType([StructField("order_month", DateType()), StructField("customer_key", LongType()),
-                          StructField("sales", TOTAL)])
 MONTHLY = StructType([StructField("order_month", DateType()), StructField("total_customers", LongType()),
                       StructField("total_sales", TOTAL)])
 
@@ -155,36 +173,26 @@ def stream_monthly_active_customers(spark: SparkSession, folder: str,
                                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Exact distinct buyers and revenue per calendar month, kept current.
 
-    State holds revenue per (month, customer), so a distinct count needs no set of
-    customers per month in memory. Each batch stores the pairs it changed and recomputes
-    only the months it touched from the stored pairs of those months.
+    A buyer adds one to a month the first time any of their lines for that month
+    arrives; the state store remembers the (month, customer) pairs seen, so each batch
+    updates only the months it touched from its own lines.
     """
     store = stream_store(spark, "stream_monthly_active_customers", folder)
-    pairs = KeyedTable(spark, os.path.join(store, "month_customers"), MONTH_PAIRS,
-                       ["order_month", "customer_key"], partition_by=["order_month"])
     months = KeyedTable(spark, os.path.join(store, "monthly"), MONTHLY, ["order_month"])
-    lines = order_lines(spark, folder, max_files_per_trigger).where(F.col("order_date").isNotNull())
-    per_pair = (lines.groupBy(month_start("order_date").alias("order_month"), "customer_key")
-                .agg(F.sum("sales_amount").alias("sales")))
-
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        pairs.upsert(changed, batch_id)
-        touched = pairs.current(batch_id, only=changed, on=["order_month"])
-        months.upsert(touched.groupBy("order_month").agg(
-            F.count("customer_key").alias("total_customers"),
-            F.sum("sales").cast(TOTAL).alias("total_sales")), batch_id)
-
-    _run(per_pair.writeStream.outputMode("update").foreachBatch(write_batch),
+    lines = (order_lines(spark, folder, max_files_per_trigger).where(F.col("order_date").isNotNull())
+             .withColumn("order_month", month_start("order_date")))
+    rows = count_first_seen(lines, ["order_month"], "customer_key", "new_buyer",
+                            lines.select("order_month", "sales_amount"))
+    per_month = rows.groupBy("order_month").agg(
+        F.sum("new_buyer").alias("total_customers"), F.sum("sales_amount").cast(TOTAL).alias("total_sales"))
+    _run(per_month.writeStream.outputMode("update")
+         .foreachBatch(lambda changed, batch_id: months.upsert(changed, batch_id)),
          os.path.join(store, "checkpoint"))
     return months.current()
 
 
 # ---- lifetime customer report ----------------------------------------------------------
 
-CUSTOMER_ORDERS = StructType([
-    StructField("customer_key", LongType()), StructField("order_number", StringType()),
-    StructField("sales", TOTAL), StructField("quantity", LongType()),
-    StructField("first_date", DateType()), StructField("last_date", DateType())])
 STREAM_REPORT = StructType([
     StructField("customer_key", LongType()), StructField("total_orders", LongType()),
     StructField("total_sales", TOTAL), StructField("total_quantity", LongType()),
@@ -197,39 +205,34 @@ def stream_customer_report(spark: SparkSession, folder: str, max_files_per_trigg
     """The lifetime customer report kept current as lines arrive.
 
     Lines are resolved against the customer dimension (a stream-static join; unknown keys
-    become one NULL customer) and summed per (customer, order) in the state store. Each
-    batch stores the orders it changed, recomputes the report rows of the customers it
-    touched from their stored orders, and upserts those rows into the report table.
+    become one NULL customer). Running totals per customer live in the state store, and
+    an order counts once, when its first line for that customer arrives. Each batch
+    upserts the report rows of the customers it touched into the report table.
     """
     store = stream_store(spark, "stream_customer_report", folder)
-    orders = KeyedTable(spark, os.path.join(store, "customer_orders"), CUSTOMER_ORDERS,
-                        ["customer_key", "order_number"])
     report = KeyedTable(spark, os.path.join(store, "report"), STREAM_REPORT, ["customer_key"])
     customers = read_table(spark, folder, "dim_customers")
     lines = order_lines(spark, folder, max_files_per_trigger).where(F.col("order_date").isNotNull())
     resolved = attach(lines.select("customer_key", "order_number", "sales_amount", "quantity", "order_date"),
                       customers, "customer_key")
-    per_order = resolved.groupBy("customer_key", "order_number").agg(
-        F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("quantity"),
-        F.min("order_date").alias("first_date"), F.max("order_date").alias("last_date"))
+    rows = count_first_seen(resolved, ["customer_key"], "order_number", "new_order",
+                            resolved.select("customer_key", "sales_amount", "quantity", "order_date"))
+    life = rows.groupBy("customer_key").agg(
+        F.sum("new_order").alias("total_orders"),
+        F.sum("sales_amount").cast(TOTAL).alias("total_sales"),
+        F.sum("quantity").alias("total_quantity"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"))
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
-        orders.upsert(changed, batch_id)
-        touched = orders.current(batch_id, only=changed, on=["customer_key"])
-        life = touched.groupBy("customer_key").agg(
-            F.count_distinct("order_number").alias("total_orders"),
-            F.sum("sales").cast(TOTAL).alias("total_sales"),
-            F.sum("quantity").alias("total_quantity"),
-            F.min("first_date").alias("first_order_date"),
-            F.max("last_date").alias("last_order_date"))
         lifespan = completed_months("first_order_date", "last_order_date")
-        report.upsert(life.select(
+        report.upsert(changed.select(
             "customer_key", "total_orders", "total_sales", "total_quantity", "last_order_date",
             lifespan.alias("lifespan"),
             customer_segment(lifespan, "total_sales", min_months, vip_sales).alias("customer_segment")),
             batch_id)
 
-    _run(per_order.writeStream.outputMode("update").foreachBatch(write_batch),
+    _run(life.writeStream.outputMode("update").foreachBatch(write_batch),
          os.path.join(store, "checkpoint"))
     return report.current()
 
