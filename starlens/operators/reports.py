@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.functions import completed_months, completed_years, exact_mean
-from starlens.operators.dimension import attach
+from starlens.operators.dimension import attach, known_key
 from starlens.operators.segments import age_group, customer_segment, product_segment
 
 
@@ -98,15 +98,27 @@ def product_report(sales: DataFrame, products: DataFrame, as_of,
     lines = dated.select("product_key", "order_number", "customer_key", "order_date",
                          "sales_amount", "quantity", unit.alias("unit_price"))
     cols = ("product_name", "category", "subcategory", "cost")
-    joined = attach(lines, products, "product_key", cols)
-    agg = joined.groupBy("product_key", *cols).agg(
+    # Measures per dimension-side key first (unknown keys merge into the NULL key), so
+    # the distinct counts expand only narrow rows; one row per key then takes the
+    # attributes. A key held by several dimension rows gets one row per attribute
+    # variant, and identical repeated rows count the key's lines once per copy.
+    keys = products.select("product_key").distinct()
+    per_key = known_key(lines, keys, "product_key").groupBy("product_key").agg(
         F.max("order_date").alias("last_sale_date"),
         F.min("order_date").alias("first_sale_date"),
         F.count_distinct("order_number").alias("total_orders"),
         F.sum("sales_amount").alias("total_sales"),
         F.sum("quantity").alias("total_quantity"),
         F.count_distinct("customer_key").alias("total_customers"),
-        exact_mean("unit_price").alias("mean_unit_price"))
+        F.sum("unit_price").alias("unit_sum"), F.count("unit_price").alias("unit_count"))
+    agg = attach(per_key, products, "product_key", cols).groupBy("product_key", *cols).agg(
+        F.max("last_sale_date").alias("last_sale_date"),
+        F.min("first_sale_date").alias("first_sale_date"),
+        F.max("total_orders").alias("total_orders"),
+        F.sum("total_sales").cast("decimal(28,2)").alias("total_sales"),
+        F.sum("total_quantity").alias("total_quantity"),
+        F.max("total_customers").alias("total_customers"),
+        F.try_divide(F.sum("unit_sum"), F.sum("unit_count").cast("decimal(20,0)")).alias("mean_unit_price"))
     lifespan = completed_months("first_sale_date", "last_sale_date")
     s = F.col("total_sales")
     return agg.select(
