@@ -70,16 +70,26 @@ def customer_report(sales: DataFrame, customers: DataFrame, as_of,
 def customer_breadth(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """The customer report's lifetime measures plus distinct products bought per buyer."""
     dated = sales.where(F.col("order_date").isNotNull())
-    joined = attach(dated.select("customer_key", "order_number", "product_key", "sales_amount",
-                                 "quantity", "order_date"),
-                    customers, "customer_key", ("customer_number", "first_name", "last_name"))
-    out = joined.groupBy("customer_key", "customer_number", "first_name", "last_name").agg(
+    lines = dated.select("customer_key", "order_number", "product_key", "sales_amount", "quantity",
+                         "order_date")
+    # As in the product report: distinct counts per dimension-side key on narrow rows,
+    # then the name columns on one row per key.
+    keys = customers.select("customer_key").distinct()
+    per_key = known_key(lines, keys, "customer_key").groupBy("customer_key").agg(
         F.count_distinct("order_number").alias("total_orders"),
         F.sum("sales_amount").alias("total_sales"),
         F.sum("quantity").alias("total_quantity"),
         F.count_distinct("product_key").alias("total_products"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"))
+    names = ("customer_number", "first_name", "last_name")
+    out = attach(per_key, customers, "customer_key", names).groupBy("customer_key", *names).agg(
+        F.max("total_orders").alias("total_orders"),
+        F.sum("total_sales").cast("decimal(28,2)").alias("total_sales"),
+        F.sum("total_quantity").alias("total_quantity"),
+        F.max("total_products").alias("total_products"),
+        F.min("first_order_date").alias("first_order_date"),
+        F.max("last_order_date").alias("last_order_date"))
     return out.select(
         "customer_key", "customer_number",
         F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("customer_name"),
