@@ -684,3 +684,55 @@ FROM r""" for p in top_percents]
 
 
 CUSTOMER_REVENUE_CONCENTRATION_SQL = _concentration_sql()
+
+
+# ---- buyer flow ------------------------------------------------------------------------
+
+def buyer_flow_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each month's buyers come from and how many stop: per calendar month with
+    buyers, the active buyers split into new (first dated order ever), retained (also
+    bought the month before) and reactivated (bought before, but not the month before),
+    and the lapsed buyers, who bought the month before but not in this month.
+
+    Works on distinct (customer, month) pairs of dated lines with a customer key, so the
+    per-customer window holds at most one row per calendar month however many lines a
+    customer has.
+    """
+    dated = star(spark, folder).dated_sales().where(F.col("customer_key").isNotNull())
+    pairs = dated.select("customer_key", month_start("order_date").alias("order_month")).distinct()
+    w = Window.partitionBy("customer_key").orderBy("order_month")
+    month = F.col("order_month")
+    flagged = pairs.select("customer_key", "order_month", F.lag(month).over(w).alias("prev_month"),
+                           F.lead(month).over(w).alias("next_month"))
+    prev, nxt = F.col("prev_month"), F.col("next_month")
+    active = flagged.groupBy("order_month").agg(
+        F.count(F.lit(1)).alias("active_buyers"),
+        F.count_if(prev.isNull()).alias("new_buyers"),
+        F.count_if(prev == F.add_months(month, -1)).alias("retained_buyers"),
+        F.count_if(prev < F.add_months(month, -1)).alias("reactivated_buyers"))
+    # A buyer lapses in the month after an active month that has no successor there.
+    lapsed = (flagged.where(nxt.isNull() | (nxt != F.add_months(month, 1)))
+              .groupBy(F.add_months(month, 1).alias("order_month"))
+              .agg(F.count(F.lit(1)).alias("lapsed_buyers")))
+    # Both sides hold one row per calendar month.
+    return (active.join(lapsed, "order_month", "left")
+            .select("order_month", "active_buyers", "new_buyers", "retained_buyers", "reactivated_buyers",
+                    F.coalesce(F.col("lapsed_buyers"), F.lit(0)).alias("lapsed_buyers"))
+            .orderBy("order_month"))
+
+
+BUYER_FLOW_BY_MONTH_SQL = """
+WITH pairs AS (SELECT DISTINCT customer_key, CAST(date_trunc('month', order_date) AS DATE) AS order_month
+               FROM fact_sales WHERE order_date IS NOT NULL AND customer_key IS NOT NULL),
+f AS (SELECT *, lag(order_month) OVER (PARTITION BY customer_key ORDER BY order_month) AS prev_month,
+             lead(order_month) OVER (PARTITION BY customer_key ORDER BY order_month) AS next_month FROM pairs),
+a AS (SELECT order_month, CAST(count(*) AS BIGINT) AS active_buyers,
+             CAST(count(*) FILTER (WHERE prev_month IS NULL) AS BIGINT) AS new_buyers,
+             CAST(count(*) FILTER (WHERE prev_month = CAST(order_month - INTERVAL 1 MONTH AS DATE)) AS BIGINT) AS retained_buyers,
+             CAST(count(*) FILTER (WHERE prev_month < CAST(order_month - INTERVAL 1 MONTH AS DATE)) AS BIGINT) AS reactivated_buyers
+      FROM f GROUP BY 1),
+l AS (SELECT CAST(order_month + INTERVAL 1 MONTH AS DATE) AS order_month, CAST(count(*) AS BIGINT) AS lapsed_buyers
+      FROM f WHERE next_month IS NULL OR next_month <> CAST(order_month + INTERVAL 1 MONTH AS DATE) GROUP BY 1)
+SELECT a.order_month, active_buyers, new_buyers, retained_buyers, reactivated_buyers, coalesce(lapsed_buyers, 0) AS lapsed_buyers
+FROM a LEFT JOIN l ON a.order_month = l.order_month
+"""
