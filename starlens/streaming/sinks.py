@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -53,9 +53,13 @@ class KeyedTable:
         rows = self.versions(upto)
         if only is not None:
             rows = same_keys(rows, only, list(on))
-        w = Window.partitionBy(*self.keys).orderBy(F.col(BATCH).desc())
-        latest = rows.withColumn("__rn", F.row_number().over(w))
-        return latest.where("__rn = 1").drop("__rn", BATCH)
+        # An aggregate, not a window: versions collapse per key before the shuffle, so a
+        # key rewritten by every micro-batch never gathers all its versions in one task.
+        values = [f.name for f in self.schema.fields if f.name not in self.keys]
+        latest = rows.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values), F.col(BATCH)).alias("__latest"))
+        return latest.select(*[F.col(f.name) if f.name in self.keys else F.col(f"__latest.{f.name}")
+                               for f in self.schema.fields])
 
 
 def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
