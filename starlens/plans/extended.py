@@ -689,10 +689,11 @@ CUSTOMER_REVENUE_CONCENTRATION_SQL = _concentration_sql()
 # ---- buyer flow ------------------------------------------------------------------------
 
 def buyer_flow_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each month's buyers come from and how many stop: per calendar month with
-    buyers, the active buyers split into new (first dated order ever), retained (also
-    bought the month before) and reactivated (bought before, but not the month before),
-    and the lapsed buyers, who bought the month before but not in this month.
+    """Where each month's buyers come from and how many stop: per calendar month, the
+    active buyers split into new (first dated order ever), retained (also bought the
+    month before) and reactivated (bought before, but not the month before), and the
+    lapsed buyers, who bought the month before but not in this month. Months appear when
+    they have buyers or lapsed buyers, up to the last month with buyers.
 
     Works on distinct (customer, month) pairs of dated lines with a customer key, so the
     per-customer window holds at most one row per calendar month however many lines a
@@ -714,10 +715,13 @@ def buyer_flow_by_month(spark: SparkSession, folder: str) -> DataFrame:
     lapsed = (flagged.where(nxt.isNull() | (nxt != F.add_months(month, 1)))
               .groupBy(F.add_months(month, 1).alias("order_month"))
               .agg(F.count(F.lit(1)).alias("lapsed_buyers")))
-    # Both sides hold one row per calendar month.
-    return (active.join(lapsed, "order_month", "left")
-            .select("order_month", "active_buyers", "new_buyers", "retained_buyers", "reactivated_buyers",
-                    F.coalesce(F.col("lapsed_buyers"), F.lit(0)).alias("lapsed_buyers"))
+    # Both sides hold one row per calendar month, so the full join and the window over
+    # all of its rows (to find the last month with buyers) stay small.
+    counts = ("active_buyers", "new_buyers", "retained_buyers", "reactivated_buyers", "lapsed_buyers")
+    last = F.max(F.when(F.col("active_buyers").isNotNull(), month)).over(Window.partitionBy())
+    return (active.join(lapsed, "order_month", "full")
+            .withColumn("__last", last).where(month <= F.col("__last"))
+            .select("order_month", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in counts])
             .orderBy("order_month"))
 
 
@@ -733,6 +737,9 @@ a AS (SELECT order_month, CAST(count(*) AS BIGINT) AS active_buyers,
       FROM f GROUP BY 1),
 l AS (SELECT CAST(order_month + INTERVAL 1 MONTH AS DATE) AS order_month, CAST(count(*) AS BIGINT) AS lapsed_buyers
       FROM f WHERE next_month IS NULL OR next_month <> CAST(order_month + INTERVAL 1 MONTH AS DATE) GROUP BY 1)
-SELECT a.order_month, active_buyers, new_buyers, retained_buyers, reactivated_buyers, coalesce(lapsed_buyers, 0) AS lapsed_buyers
-FROM a LEFT JOIN l ON a.order_month = l.order_month
+SELECT coalesce(a.order_month, l.order_month) AS order_month, coalesce(active_buyers, 0) AS active_buyers,
+       coalesce(new_buyers, 0) AS new_buyers, coalesce(retained_buyers, 0) AS retained_buyers,
+       coalesce(reactivated_buyers, 0) AS reactivated_buyers, coalesce(lapsed_buyers, 0) AS lapsed_buyers
+FROM a FULL JOIN l ON a.order_month = l.order_month
+WHERE coalesce(a.order_month, l.order_month) <= (SELECT max(order_month) FROM a)
 """
