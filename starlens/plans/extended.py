@@ -743,3 +743,50 @@ SELECT coalesce(a.order_month, l.order_month) AS order_month, coalesce(active_bu
 FROM a FULL JOIN l ON a.order_month = l.order_month
 WHERE coalesce(a.order_month, l.order_month) <= (SELECT max(order_month) FROM a)
 """
+
+
+# ---- entry categories ------------------------------------------------------------------
+
+def entry_category_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Which product categories bring new buyers, and how much those buyers spend: per
+    year of a buyer's first dated line and category of that line's product, the new
+    buyers, their lifetime revenue from dated lines and its mean per buyer.
+
+    The first line is the earliest by order date, then order number and product key
+    (NULLs first). A product key held by several product rows takes the smallest
+    category; unknown products give a NULL category. One pass aggregates the lines per
+    buyer (map-side, so a buyer with a third of all lines is one partial row per task),
+    then one row per buyer takes its category.
+    """
+    s = star(spark, folder)
+    dated = s.dated_sales().where(F.col("customer_key").isNotNull())
+    first_line = F.struct("order_date", "order_number", "product_key")
+    buyers = dated.groupBy("customer_key").agg(
+        F.min(first_line).alias("first"), F.sum("sales_amount").alias("lifetime_sales"))
+    categories = s.products.groupBy("product_key").agg(F.min("category").alias("entry_category"))
+    entry = (buyers.select(F.year("first.order_date").alias("first_year"),
+                           F.col("first.product_key").alias("product_key"), "lifetime_sales")
+             .join(categories, "product_key", "left"))
+    return (entry.groupBy("first_year", "entry_category").agg(
+        F.count(F.lit(1)).alias("new_buyers"),
+        F.sum("lifetime_sales").cast(MONEY_TOTAL).alias("lifetime_sales"))
+        .withColumn("avg_lifetime_sales", F.try_divide(F.col("lifetime_sales").cast("double"),
+                                                       F.col("new_buyers").cast("double")))
+        .orderBy("first_year", F.col("new_buyers").desc(), F.col("entry_category").asc_nulls_first()))
+
+
+ENTRY_CATEGORY_BY_YEAR_SQL = """
+WITH lines AS (SELECT customer_key, order_date, order_number, product_key, sales_amount,
+                      row_number() OVER (PARTITION BY customer_key
+                                         ORDER BY order_date, order_number NULLS FIRST, product_key NULLS FIRST) AS rn
+               FROM fact_sales WHERE order_date IS NOT NULL AND customer_key IS NOT NULL),
+b AS (SELECT customer_key, max(CASE WHEN rn = 1 THEN product_key END) AS product_key,
+             max(CASE WHEN rn = 1 THEN order_date END) AS first_date, sum(sales_amount) AS lifetime_sales
+      FROM lines GROUP BY 1),
+c AS (SELECT product_key, min(category) AS entry_category FROM dim_products GROUP BY 1)
+SELECT CAST(year(first_date) AS INTEGER) AS first_year, c.entry_category, CAST(count(*) AS BIGINT) AS new_buyers,
+       CAST(sum(lifetime_sales) AS DECIMAL(28,2)) AS lifetime_sales,
+       CAST(sum(lifetime_sales) AS DOUBLE) / count(*) AS avg_lifetime_sales
+FROM b LEFT JOIN c ON b.product_key = c.product_key
+GROUP BY 1, 2
+"""

@@ -131,3 +131,26 @@ def test_revenue_concentration_matches_brute_force(spark, folder):
         revenue = sum((per[c] for c in top), Decimal(0))
         assert (r.buyers, r.total_buyers, r.total_sales, r.overall_sales) == (len(top), n, revenue, total)
         assert r.share_of_sales == pytest.approx(float(revenue) / float(total))
+
+
+def test_entry_category_matches_brute_force(spark, folder):
+    categories = {}
+    for key, _, cat in PRODUCTS:
+        if cat is not None:
+            categories[key] = min(categories.get(key, cat), cat)
+    first, lifetime = {}, {}
+    for order, p, c, d, amount, _ in LINES:
+        if c is None or not d:
+            continue
+        line = (_date(d), order, p)
+        first[c] = min(first.get(c, line), line)
+        if amount is not None:
+            lifetime[c] = lifetime.get(c, Decimal(0)) + Decimal(amount)
+    want = {}
+    for c, (day, _, p) in first.items():
+        group = (day.year, categories.get(p))
+        n, total = want.get(group, (0, Decimal(0)))
+        want[group] = (n + 1, total + lifetime.get(c, Decimal(0)))
+    got = {(r.first_year, r.entry_category): (r.new_buyers, r.lifetime_sales)
+           for r in extended.entry_category_by_year(spark, folder).collect()}
+    assert got == want
