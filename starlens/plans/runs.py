@@ -22,7 +22,7 @@ from starlens.session import job_dir
 
 
 def run_script(spark: SparkSession, folder: str, statements: dict, job: str,
-               parallel: int = 4) -> DataFrame:
+               parallel: int = 8) -> DataFrame:
     """Run `statements` (name -> function of (spark, folder)), write each result under its
     own name and return (query_name, row_count) per statement, in statement order.
 
