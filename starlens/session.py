@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter at any scale: adaptive execution re-plans joins and coalesces
 # shuffle partitions from runtime sizes, and splits skewed join partitions (one customer
@@ -64,6 +64,13 @@ def work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def pin(df: DataFrame) -> DataFrame:
+    """`df` computed once and stored in the shared checkpoint folder, so that later reads
+    neither repeat the work nor depend on one executor."""
+    work_dir(df.sparkSession)  # makes sure that there is a checkpoint folder
+    return df.checkpoint()
+
+
 def job_dir(spark: SparkSession, job: str, *parts: str) -> str:
     """A folder for one job under the working folder."""
     return os.path.join(work_dir(spark), "starlens", job, *parts)
