@@ -35,3 +35,9 @@ def slices(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, lis
         size += len(data)
     if run:
         yield start, run
+
+
+def sized(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """`df`, marked to be sent to every task if it has at most `max_rows` rows. Beyond that it
+    is left as it is, and joins with it shuffle. For narrow tables that are already stored."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
