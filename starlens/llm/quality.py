@@ -164,18 +164,20 @@ def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch({"good": [label], "found": [found.astype("<u4").tobytes()]})
 
 
-def train_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality",
+def train_quality(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "quality",
                   id_col: str = "doc_id", max_training_docs: int = MAX_TRAINING_DOCS) -> QualityModel:
-    """Fit the classifier on `labelled` (id, text, label 1 for good and 0 for bad).
-
-    At most `max_training_docs` rows are used, chosen by a hash of the id, so the sample does not
-    depend on row order. Rows with a NULL label are left out; a NULL text counts as empty. With
-    no rows, or labels of one class only, the model gives every text the same score."""
-    sample = (labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                              (F.col(label_col) == 1).alias("good"))
-              .where(F.col("good").isNotNull())
-              .orderBy(F.xxhash64("id"), "id", "good").limit(max_training_docs))
-    rows = sample.select("good", "text").mapInArrow(_feature_rows, "good boolean, found binary").toArrow()
+    """Fit the classifier on the texts of `docs` that `labels` marks 1 (good) or 0 (bad).
+
+    At most `max_training_docs` labels are used, chosen by a hash of the id, so the sample does not
+    depend on row order; only their texts leave the scan. Rows with a NULL label are left out; a
+    NULL text counts as empty. With no rows, or labels of one class only, the model gives every
+    text the same score."""
+    sample = (labels.select(F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("good"))
+              .where("good IS NOT NULL AND id IS NOT NULL").orderBy(F.xxhash64("id"), "id", "good").limit(max_training_docs))
+    # The sample has a fixed number of rows, so it can go to every reader of the texts.
+    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+            .join(F.broadcast(sample), "id").select("good", "text")
+            .mapInArrow(_feature_rows, "good boolean, found binary").toArrow())
     return fit([np.frombuffer(x, "<u4") for x in rows["found"].to_pylist()],
                np.array(rows["good"].to_pylist(), dtype=bool))
 
@@ -198,14 +200,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns doc_id, held_out, score and predicted (1 if the score is 0.3 or more)."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    model = train_quality(training_docs(docs, table(spark, folder, "labels")))
+    model = train_quality(docs, table(spark, folder, "labels").where(~held_out(F.col("doc_id"))))
     scored = score_quality(docs, model)
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
                          F.col("quality_score").alias("score"),
                          (F.col("quality_score") >= KEEP_SCORE).cast("int").alias("predicted"))
 
-
-def training_docs(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The labelled documents that are not held out, with id, text and quality."""
-    labels = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "quality")
-    return docs.select("doc_id", "text").join(labels, "doc_id")
