@@ -13,7 +13,8 @@ no such overlap can be missed.
 
 Everything runs as DataFrame functions. Texts are read once: a fixed-size bit table of the test
 items' seeds travels to the readers, and only positions whose seed is in it leave the row,
-together with the few tokens around them that the comparison needs.
+together with the few tokens around them that the comparison needs. The table also holds the
+hashes of the positions that all masks share, so most positions are ruled out by one short hash.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ SEED_TABLE_BITS = 20  # 128 kB for any number of test items
 
 def token_hashes(text: Column) -> Column:
     """Hashes of a text's tokens: runs of letters and digits in lower case."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
@@ -71,28 +72,36 @@ def contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     reach = overlap + max(max(m) for m in masks)
     own = items.select(F.col(item_id_col).alias("item_id"), token_hashes(F.col(item_text_col)).alias("tokens"))
     own = own.where(F.col("item_id").isNotNull())
-    seeds = None
-    for k, mask in enumerate(masks):
+    shared = tuple(sorted(set(masks[0]).intersection(*masks)))
+    seeds, listed = None, None
+    for k, mask in [*enumerate(masks), (-1, shared)]:
         part = own.select("item_id", "tokens", F.explode_outer(_positions(F.col("tokens"), mask)).alias("at")).where("at IS NOT NULL").select(
             "item_id", _seed(F.col("tokens"), F.col("at"), k, mask).alias("seed"),
             F.least(F.size("tokens"), F.lit(overlap)).alias("needed"), _around(F.col("tokens"), F.col("at"), reach).alias("item"))
-        seeds = part if seeds is None else seeds.unionByName(part)
+        listed = part.select("seed") if listed is None else listed.unionByName(part.select("seed"))
+        if k >= 0:
+            seeds = part if seeds is None else seeds.unionByName(part)
 
+    tokens = F.col("tokens")
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), token_hashes(F.col(text_col)).alias("tokens"))
-    listed = texts.withColumn("listed", _seed_table(seeds))
+    # Each column is used more than once by the next step, so it is computed once and not merged into it.
+    texts = texts.select("id", "tokens", _seed_table(listed).alias("listed"), F.transform(
+        _positions(tokens, shared), lambda at: _seed(tokens, at, -1, shared)).alias("short"))
 
     def is_listed(seed: Column) -> Column:
         slot = F.shiftright(seed.bitwiseAND((1 << SEED_TABLE_BITS) - 1), 6).cast("int")
         return F.getbit(F.get("listed", slot), seed.bitwiseAND(63).cast("int")) == 1
 
+    places = F.filter(_positions(F.col("short"), (0,)), lambda at: is_listed(F.get("short", at)))
+    texts = texts.select("id", "tokens", "listed", places.alias("places"))
+
     def hits(k: int, mask: tuple[int, ...]) -> Column:
-        tokens = F.col("tokens")
-        found = F.filter(_positions(tokens, mask), lambda at: is_listed(_seed(tokens, at, k, mask)))
+        found = F.filter("places", lambda at: (at < F.size(tokens) - max(mask)) & is_listed(_seed(tokens, at, k, mask)))
         return F.transform(found, lambda at: F.struct(_seed(tokens, at, k, mask).alias("seed"),
                                                       _around(tokens, at, reach).alias("text")))
 
-    found = listed.select("id", F.concat(*[hits(k, m) for k, m in enumerate(masks)]).alias("hits"))
+    found = texts.select("id", F.concat(*[hits(k, m) for k, m in enumerate(masks)]).alias("hits"))
     # An inner explode would add a filter on the hits that is pushed below the tokens and then
     # cuts the text anew for each position; the outer one leaves NULL rows that the join drops.
     found = found.select("id", F.explode_outer("hits").alias("hit")).select("id", "hit.seed", "hit.text")
