@@ -14,7 +14,9 @@ import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,7 @@ from starlens.session import job_dir, new_run_id, pin
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
 END_ID = 2
-CACHE_CHARACTERS = 4_000_000
+CACHE_CHARACTERS = 8_000_000
 
 
 class Encoder:
@@ -41,8 +43,6 @@ class Encoder:
     kept, up to a number of characters. A text in which a space is followed by white space or by
     the end is encoded as it is."""
 
-    _loose_space = re.compile(r" (?!\S)")
-
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         self.tokenizer = Tokenizer.from_str(definition)
@@ -51,22 +51,34 @@ class Encoder:
         self.held = 0
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array(self.dtype.char, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode words that follow a space. None marks what is no word, where texts can't be cut."""
+        ids = self._ids([" " + w for w in words])
+        self.words.update((w, None if not w or w[0].isspace() else i) for w, i in zip(words, ids))
+        self.held += sum(map(len, words))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian numbers of `dtype`."""
-        whole = [i for i, t in enumerate(texts) if self._loose_space.search(t)]
-        out = dict(zip(whole, self._ids([texts[i] for i in whole])))
-        cut = {i: t.split(" ") for i, t in enumerate(texts) if i not in out}
-        firsts = self._ids([words[0] for words in cut.values()])
+        cut = [text.split(" ") for text in texts]
+        firsts = self._ids([words[0] for words in cut])
         if self.held > CACHE_CHARACTERS:
             self.words, self.held = {}, 0
-        new = list(set().union(*(words[1:] for words in cut.values())).difference(self.words))
-        self.words.update(zip(new, self._ids([" " + w for w in new])))
-        self.held += sum(map(len, new))
-        for first, (i, words) in zip(firsts, cut.items()):
-            out[i] = first + b"".join(map(self.words.__getitem__, words[1:]))
-        return [out[i] for i in range(len(texts))]
+        self._learn(list(set().union(*[words[1:] for words in cut]).difference(self.words)))
+        out = []
+        for text, first, words in zip(texts, firsts, cut):
+            try:
+                out.append(first + b"".join(map(self.words.__getitem__, words[1:])))
+            except TypeError:
+                out += self._ids([text])
+        return out
+
+
+@lru_cache(maxsize=1)
+def encoder_of(definition: str) -> Encoder:
+    """One encoder for all tasks of a worker process, so that they share its known words."""
+    return Encoder(definition)
 
 
 def _open(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -137,7 +149,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, id_col:
         definition = file.read()  # executors need no copy of the file
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer, encoder = None, Encoder(definition)
+        writer, encoder = None, encoder_of(definition)
         end = np.array([end_id], encoder.dtype).tobytes()
         shard = TaskContext.get().partitionId()
         path = f"{folder}/tokens-{shard:06d}-{uuid.uuid4().hex[:12]}.arrow"
