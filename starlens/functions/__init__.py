@@ -2,8 +2,8 @@
 they run inside whole-stage code generation with no Python in the data path."""
 
 from starlens.functions.dates import completed_months, completed_years, month_label, month_start
-from starlens.functions.numbers import exact_mean, percent_text, round_half_up, safe_div
+from starlens.functions.numbers import exact_mean, percent_text, round_half_up
 from starlens.functions.rules import first_match
 
 __all__ = ["completed_months", "completed_years", "month_label", "month_start", "exact_mean",
-           "percent_text", "round_half_up", "safe_div", "first_match"]
+           "percent_text", "round_half_up", "first_match"]

@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from starlens.functions.util import as_col
 
 
-def safe_div(numerator, denominator) -> Column:
-    """numerator / denominator, NULL when the denominator is 0 or NULL (never an error)."""
-    return F.try_divide(as_col(numerator), as_col(denominator))
-
-
 def exact_mean(c) -> Column:
     """Aggregate: mean of the non-NULL values of a decimal column, as a decimal with 12
     or more places.
@@ -32,8 +27,11 @@ def round_half_up(c, places: int = 0) -> Column:
 def percent_text(part, whole) -> Column:
     """part / whole as a percentage text with exactly two decimals, such as `5.50%`.
 
-    NULL when `whole` is 0 or NULL. The ratio is taken in decimal so that the two kept
-    decimals are the exactly rounded ones.
+    NULL when `whole` is 0 or NULL. Rounded once, half away from zero, by whole-number
+    division of the amounts in cents.
     """
-    pct = F.try_divide(as_col(part).cast("decimal(30,2)") * F.lit(100), as_col(whole))
-    return F.concat(F.round(pct, 2).cast("decimal(38,2)").cast("string"), F.lit("%"))
+    a, b = ((as_col(c).cast("decimal(30,2)") * 100).cast("decimal(30,0)") for c in (part, whole))
+    size = F.call_function("div", F.abs(a) * 20000 + F.abs(b), F.abs(b) * 2)
+    hundredths = F.when(b != 0, size * (F.signum(a) * F.signum(b)).cast("long"))
+    text = (hundredths.cast("decimal(20,0)") / 100).cast("decimal(22,2)").cast("string")
+    return F.concat(text, F.lit("%"))

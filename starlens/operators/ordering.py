@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starlens.session import work_dir
+from starlens.session import pin
 
 
 def value_positions(df: DataFrame, col: str, descending: bool = False, name: str = "rows_before",
@@ -23,14 +23,13 @@ def value_positions(df: DataFrame, col: str, descending: bool = False, name: str
 
     With `weight`, rows are not counted but their `weight` is summed (NULL weighs 0), so
     `name` becomes a running total of that column up to, not including, the value."""
-    work_dir(df.sparkSession)  # a checkpoint folder must exist for the pinning below
     key = F.col(col).desc() if descending else F.col(col).asc()
     size = F.lit(1) if weight is None else F.coalesce(F.col(weight), F.lit(0))
     hist = (df.where(F.col(col).isNotNull()).groupBy(col)
             .agg(F.sum(size).alias("__cnt")))
     # Range partitions are chosen by sampling; checkpointing pins one assignment so that
     # the local counts and the partition offsets below see the same partitions.
-    ranged = hist.repartitionByRange(key).withColumn("__part", F.spark_partition_id()).checkpoint()
+    ranged = pin(hist.repartitionByRange(key).withColumn("__part", F.spark_partition_id()))
     earlier = Window.partitionBy("__part").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("__local", F.coalesce(F.sum("__cnt").over(earlier), F.lit(0)))
     parts = ranged.groupBy("__part").agg(F.sum("__cnt").alias("__pc"))

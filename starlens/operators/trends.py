@@ -111,5 +111,5 @@ def share(df: DataFrame, metric: str, within: Sequence[str] = (), total_name: st
     if text_name:
         out = out.withColumn(text_name, percent_text(metric, total_name))
     if ratio_name:
-        out = out.withColumn(ratio_name, F.try_divide(F.col(metric), F.col(total_name)).cast("double"))
+        out = out.withColumn(ratio_name, F.try_divide(F.col(metric).cast("double"), F.col(total_name).cast("double")))
     return out

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.publish import publish, run_folder
+from starlens.session import pin
 from starlens.sources import read_table
 from starlens.sources.catalog import (latest_versions, parse_lines, quarantined, upsert_products,
                                       valid_products)
@@ -23,8 +24,8 @@ def product_catalog_load(spark: SparkSession, folder: str) -> DataFrame:
     reason as `product_catalog_quarantine`, side by side in one run folder. The line
     parsing is computed once and reused for both outputs.
     """
-    out = run_folder(spark, "product_catalog_load")  # also makes sure a checkpoint folder is set
-    parsed = _parsed(spark, folder).checkpoint()
+    out = run_folder(spark, "product_catalog_load")
+    parsed = pin(_parsed(spark, folder))
     publish(spark, quarantined(parsed), "product_catalog_quarantine", out)
     return publish(spark, valid_products(parsed), "product_catalog_rows", out)
 
@@ -63,8 +64,8 @@ def product_catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
     `product_catalog_quarantine` next to it. Re-running with the same inputs produces
     the same table.
     """
-    out = run_folder(spark, "product_catalog_upsert")  # also makes sure a checkpoint folder is set
-    parsed = _parsed(spark, folder).checkpoint()
+    out = run_folder(spark, "product_catalog_upsert")
+    parsed = pin(_parsed(spark, folder))
     publish(spark, quarantined(parsed), "product_catalog_quarantine", out)
     merged = upsert_products(read_table(spark, folder, "dim_products"),
                              latest_versions(valid_products(parsed)))

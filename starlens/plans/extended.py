@@ -16,6 +16,7 @@ from starlens.operators.ranking import rank_n
 from starlens.operators.segments import customer_segment
 from starlens.operators.trends import share
 from starlens.plans.common import REPORT_DATE, months_sql, percent_text_sql, star
+from starlens.session import pin
 from starlens.sources.schemas import SALES
 from starlens.publish import publish
 
@@ -290,7 +291,7 @@ def rfm_scores(spark: SparkSession, folder: str, as_of: str = REPORT_DATE) -> Da
         F.sum("sales_amount").alias("monetary"))
     # Pinned once: the three rankings and the final joins all read the same buyer rows
     # instead of re-aggregating the order lines for each of them.
-    pinned = buyers.checkpoint()
+    pinned = pin(buyers)
     scored = pinned
     for measure, score, worse_first_desc in (("recency_days", "r_score", True),
                                              ("frequency", "f_score", False),
@@ -379,7 +380,7 @@ def customer_clusters(spark: SparkSession, folder: str, k: int = 4, as_of: str =
         F.log1p(F.greatest(F.col("monetary").cast("double"), F.lit(0.0))).alias("f_m"))
     # Pinned once: fitting the scaler and k-means, scoring and renumbering all read these
     # rows, which would otherwise re-aggregate the order lines each time.
-    feats = feats.checkpoint()
+    feats = pin(feats)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["f_r", "f_f", "f_m"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),

@@ -49,10 +49,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     start_day = F.expr(f"try_to_date(__fields[10], '{DATE_FORMAT}')")
     checks = [
         (F.size("__fields") != FIELD_COUNT, REASONS[0]),
-        (~key.rlike(r"^[0-9]+$") | key_num.isNull() | (key_num <= 0), REASONS[1]),
-        ((pid != "") & (~pid.rlike(r"^[0-9]+$") | pid_num.isNull()), REASONS[2]),
-        ((cost != "") & (~cost.rlike(r"^[0-9]+(\.[0-9]{1,2})?$") | cost_num.isNull()), REASONS[3]),
-        ((start != "") & (~start.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$") | start_day.isNull()), REASONS[4]),
+        (~key.rlike(r"^[0-9]+\z") | key_num.isNull() | (key_num <= 0), REASONS[1]),
+        ((pid != "") & (~pid.rlike(r"^[0-9]+\z") | pid_num.isNull()), REASONS[2]),
+        ((cost != "") & (~cost.rlike(r"^[0-9]+(\.[0-9]{1,2})?\z") | cost_num.isNull()), REASONS[3]),
+        ((start != "") & (~start.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z") | start_day.isNull()), REASONS[4]),
     ]
     reason = F.when(checks[0][0], F.lit(checks[0][1]))
     for cond, label in checks[1:]:

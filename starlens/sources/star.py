@@ -47,11 +47,6 @@ class Star:
         from pyspark.sql import functions as F
         return self.sales.where(F.col("order_date").isNotNull())
 
-    def register_views(self) -> None:
-        """Expose the tables to Spark SQL under their own names."""
-        for name, df in self.tables().items():
-            df.createOrReplaceTempView(name)
-
 
 def load_star(spark: SparkSession, folder: str) -> Star:
     """Load `fact_sales`, `dim_customers` and `dim_products` from a folder of Parquet tables."""

@@ -24,7 +24,7 @@ from pyspark.sql.types import (DateType, DecimalType, IntegerType, LongType, Str
 from starlens.functions import completed_months, month_start
 from starlens.operators.dimension import attach
 from starlens.operators.segments import customer_segment
-from starlens.session import job_dir
+from starlens.session import job_dir, pin
 from starlens.sources import read_table
 from starlens.sources.schemas import SALES
 from starlens.streaming.sinks import KeyedTable, same_keys
@@ -65,8 +65,8 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, table: str, checkpoint:
     lines already stored (all columns equal, NULLs equal).
 
     Repeats share `load_ts`, so the table is partitioned by its calendar month and each
-    batch is compared only with the stored partitions of the load months it contains (the
-    semi-join lets Spark prune the other partitions). Each batch writes about one file
+    batch is compared only with the stored partitions of the load months it contains: these
+    few dates are collected first, so that Spark lists and reads no other partition. Each batch writes about one file
     per load month it touches; the rebalance lets adaptive execution split a month that
     holds a large share of the batch over several writers. A replayed batch finds its own
     lines already stored and appends nothing, so repeats are dropped across restarts too.
@@ -74,9 +74,11 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, table: str, checkpoint:
     spark.createDataFrame([], INGESTED).write.mode("append").partitionBy("load_month").parquet(table)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates().withColumn("load_month", F.trunc(F.to_date("load_ts"), "month"))
+        fresh = pin(batch.dropDuplicates().withColumn("load_month", F.trunc(F.to_date("load_ts"), "month")))
         stored = spark.read.schema(INGESTED).parquet(table)
-        touched = stored.join(fresh.select("load_month").distinct(), "load_month", "left_semi")
+        months = [r.load_month for r in fresh.select("load_month").distinct().collect()]
+        known = F.col("load_month").isin([m for m in months if m])
+        touched = stored.where(known | F.col("load_month").isNull() if None in months else known)
         new = same_keys(fresh, touched, SALES_COLUMNS, "left_anti")
         (new.select(*[f.name for f in INGESTED.fields]).hint("rebalance", "load_month")
             .write.mode("append").partitionBy("load_month").parquet(table))

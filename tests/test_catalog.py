@@ -92,14 +92,22 @@ def test_read_product_csv_file(spark, tmp_path):
     # slash, a zero cost, the literal n/a and empty fields.
     text = "\r\n".join([
         HEADER,
-        "1,210,AR-5381,Bike's Stand/Rack,AC_BR,Accessories,Racks,Yes,0,n/a,01-07-2013",
-        "2,211,FR-R92B-58,Frame 58,CO_RF,Components,Road Frames,No,1059,R ,01-07-2011",
-        "3,212,HL-U509,Helmet,,,,,,S,01-07-2012",
+        "1,77,ZQ-1,Rider's Hook/Hanger,GE_HK,Gear,Hooks,Yes,0,n/a,01-07-2021",
+        "2,78,ZQ-2,Tube Set 12,SP_TS,Spares,Tube Sets,No,412,R ,01-07-2020",
+        "3,79,ZQ-3,Visor,,,,,,S,01-07-2022",
     ]) + "\r\n"
     path = tmp_path / "dim_products.csv"
     path.write_bytes(text.encode("ascii"))
     rows = {r.product_key: r for r in read_product_csv(spark, str(path)).collect()}
-    assert rows[1].product_name == "Bike's Stand/Rack" and rows[1].cost == Decimal("0.00")
-    assert rows[1].product_line == "n/a" and rows[1].start_date == dt.date(2013, 7, 1)
-    assert rows[2].product_line == "R " and rows[2].cost == Decimal("1059.00")
+    assert rows[1].product_name == "Rider's Hook/Hanger" and rows[1].cost == Decimal("0.00")
+    assert rows[1].product_line == "n/a" and rows[1].start_date == dt.date(2021, 7, 1)
+    assert rows[2].product_line == "R " and rows[2].cost == Decimal("412.00")
     assert rows[3].category is None and rows[3].cost is None and rows[3].maintenance is None
+
+
+def test_number_followed_by_a_control_character_is_quarantined(spark):
+    from starlens.sources.catalog import parse_lines, quarantined
+    # One line made up for the test: a second carriage return inside the first field.
+    line = "7\r,77,ZQ-1,Hook,GE_HK,Gear,Hooks,Yes,1,n/a,01-07-2021\r"
+    rows = spark.createDataFrame([("a.csv", 2, line)], "file_name string, line_number long, line_text string")
+    assert quarantined(parse_lines(rows)).count() == 1

@@ -49,3 +49,18 @@ def test_first_match_null_falls_through(spark):
 def test_month_label_is_english_and_two_digit_year(spark):
     df = spark.createDataFrame([(D("2021-01-05"),), (D("2019-04-30"),)], "d date")
     assert [r[0] for r in df.select(month_label("d")).collect()] == ["21-January", "19-April"]
+
+
+def test_percent_text_rounds_once(spark):
+    from starlens.functions import percent_text
+    rows = spark.sql("SELECT * FROM VALUES (1, 1234499.97BD, 10000000.00BD), (2, 1.00BD, 8.00BD), (3, -1.00BD, 8.00BD),"
+                     " (4, 0.01BD, 0.00BD), (5, 1.00BD, 3.00BD), (6, CAST(NULL AS DECIMAL(18,2)), 1.00BD) AS t(i, a, b)")
+    got = [r[0] for r in rows.orderBy("i").select(percent_text("a", "b")).collect()]
+    assert got == ["12.34%", "12.50%", "-12.50%", None, "33.33%", None]
+
+
+def test_share_ratio_has_full_precision(spark):
+    from starlens.operators.trends import share
+    rows = spark.sql("SELECT * FROM VALUES (1.00BD), (29999999.00BD) AS t(x)")
+    got = [r.r for r in share(rows, "x", text_name=None, ratio_name="r").orderBy("x").collect()]
+    assert got == [1 / 30000000, 29999999 / 30000000]
