@@ -36,8 +36,10 @@ SLACK = 0.01  # searches use half precision; links are checked exactly
 
 
 def _matrix(column: pa.Array, dtype: str) -> np.ndarray:
+    """One row for each vector; shorter ones are filled up with zeros."""
     rows = column.to_pylist()
-    return np.frombuffer(b"".join(rows), dtype).reshape(len(rows), -1).astype("f8" if dtype == "<f8" else "f4")
+    width = max(map(len, rows))
+    return np.frombuffer(b"".join(r.ljust(width, b"\0") for r in rows), dtype).reshape(len(rows), -1).astype("f8" if dtype == "<f8" else "f4")
 
 
 def distinct_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> tuple[DataFrame, DataFrame]:
@@ -152,7 +154,7 @@ def exact_links(neighbours: DataFrame, nodes: DataFrame, threshold: float) -> Da
         for batch in batches:
             if batch.num_rows:
                 pairs = zip(batch["u"].to_pylist(), batch["v"].to_pylist())
-                near = [np.frombuffer(u, "<f8") @ np.frombuffer(v, "<f8") >= threshold for u, v in pairs]
+                near = [len(u) == len(v) and np.frombuffer(u, "<f8") @ np.frombuffer(v, "<f8") >= threshold for u, v in pairs]
                 yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     pairs = neighbours.where(F.col("cosine") >= threshold - SLACK).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
