@@ -11,13 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.functions import completed_months, completed_years, exact_mean
+from starlens.functions import completed_months
 from starlens.operators.dimension import attach, known_key
-from starlens.operators.segments import age_group, customer_segment, product_segment
-
-
-def _date(as_of):
-    return F.lit(str(as_of)).cast("date")
 
 
 def customer_lifetime(sales: DataFrame, customers: DataFrame, attributes=()) -> DataFrame:
@@ -41,30 +36,52 @@ def customer_lifetime(sales: DataFrame, customers: DataFrame, attributes=()) ->
         .withColumn("lifespan", completed_months("first_order_date", "last_order_date")))
 
 
+def _since(start: str, end: str, unit: int) -> str:
+    """Completed months (`unit` 32) or years (384) between two dates, as
+    `completed_months` and `completed_years` count them."""
+    key = "((year({0}) * 12 + month({0})) * 32 + day({0}))"
+    return f"CAST(({key.format(end)} - {key.format(start)}) div {unit} AS INT)"
+
+
+def customer_report_query(sales: str, customers: str, as_of, min_months: int = 12, vip_sales=5000) -> str:
+    """The customer report as SQL over two tables, so that it can be published as a view.
+
+    Lines are first reduced to one row per (customer, order), as in `customer_lifetime`.
+    """
+    day = f"DATE '{as_of}'"
+    return f"""
+WITH orders AS (
+  SELECT customer_key, order_number, sum(sales_amount) AS sales, sum(quantity) AS quantity,
+         min(order_date) AS first_date, max(order_date) AS last_date
+  FROM {sales} WHERE order_date IS NOT NULL GROUP BY customer_key, order_number),
+life AS (
+  SELECT c.customer_key, c.customer_number, concat(c.first_name, ' ', c.last_name) AS customer_name,
+         {_since("c.birthdate", day, 384)} AS age,
+         count(DISTINCT o.order_number) AS total_orders, CAST(sum(o.sales) AS DECIMAL(28,2)) AS total_sales,
+         sum(o.quantity) AS total_quantity, max(o.last_date) AS last_order_date,
+         {_since("min(o.first_date)", "max(o.last_date)", 32)} AS lifespan
+  FROM orders o LEFT JOIN {customers} c ON o.customer_key = c.customer_key
+  GROUP BY c.customer_key, c.customer_number, c.first_name, c.last_name, c.birthdate)
+SELECT customer_key, customer_number, customer_name, age,
+       CASE WHEN age < 20 THEN 'Under 20' WHEN age <= 29 THEN '20-29' WHEN age <= 39 THEN '30-39'
+            WHEN age <= 49 THEN '40-49' ELSE '50 and above' END AS age_group,
+       CASE WHEN lifespan >= {min_months} AND total_sales > {vip_sales} THEN 'VIP'
+            WHEN lifespan >= {min_months} THEN 'Regular' ELSE 'New' END AS customer_segment,
+       {_since("last_order_date", day, 32)} AS recency,
+       total_orders, total_sales, total_quantity, last_order_date, lifespan,
+       CASE WHEN total_sales = 0 THEN 0D
+            ELSE CAST(try_divide(total_sales, total_orders) AS DOUBLE) END AS avg_order_value,
+       CASE WHEN total_sales = 0 THEN 0D
+            ELSE CAST(round(try_divide(total_sales, lifespan), 2) AS DOUBLE) END AS avg_monthly_spend
+FROM life"""
+
+
 def customer_report(sales: DataFrame, customers: DataFrame, as_of,
                     min_months: int = 12, vip_sales=5000) -> DataFrame:
     """One row per buyer with age, segment, recency, orders, sales, quantity, lifespan,
     average order value and average monthly spend. Undated lines are left out."""
-    as_of = _date(as_of)
-    dated = sales.where(F.col("order_date").isNotNull())
-    life = customer_lifetime(dated, customers,
-                             ("customer_number", "first_name", "last_name", "birthdate"))
-    sales_col = F.col("total_sales")
-    return life.select(
-        "customer_key", "customer_number",
-        F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("customer_name"),
-        completed_years("birthdate", as_of).alias("age"),
-        age_group(completed_years("birthdate", as_of)).alias("age_group"),
-        customer_segment("lifespan", "total_sales", min_months, vip_sales).alias("customer_segment"),
-        completed_months("last_order_date", as_of).alias("recency"),
-        "total_orders", "total_sales", "total_quantity", "last_order_date", "lifespan",
-        F.when(sales_col == 0, F.lit(0.0))
-         .otherwise(F.try_divide(sales_col, F.col("total_orders")).cast("double"))
-         .alias("avg_order_value"),
-        F.when(sales_col == 0, F.lit(0.0))
-         .otherwise(F.round(F.try_divide(sales_col, F.col("lifespan")), 2).cast("double"))
-         .alias("avg_monthly_spend"),
-    )
+    query = customer_report_query("{sales}", "{customers}", as_of, min_months, vip_sales)
+    return sales.sparkSession.sql(query, sales=sales, customers=customers)
 
 
 def customer_breadth(sales: DataFrame, customers: DataFrame) -> DataFrame:
@@ -97,49 +114,50 @@ def customer_breadth(sales: DataFrame, customers: DataFrame) -> DataFrame:
         completed_months("first_order_date", "last_order_date").alias("lifespan"))
 
 
-def product_report(sales: DataFrame, products: DataFrame, as_of,
-                   high=50000, mid=10000) -> DataFrame:
+def product_report_query(sales: str, products: str, as_of, high=50000, mid=10000) -> str:
+    """The product report as SQL over two tables, so that it can be published as a view.
+
+    Measures are taken per dimension-side key first (unknown keys merge into the NULL key),
+    so that the distinct counts expand only narrow rows; one row per key then takes the
+    attributes. A key held by several dimension rows gets one row per attribute variant,
+    and identical repeated rows count the key's lines once per copy.
+    """
+    return f"""
+WITH lines AS (
+  SELECT k.product_key, f.order_number, f.customer_key, f.order_date, f.sales_amount, f.quantity,
+         CASE WHEN f.quantity <> 0
+              THEN CAST(try_divide(f.sales_amount, f.quantity) AS DECIMAL(30,12)) END AS unit_price
+  FROM {sales} f LEFT JOIN (SELECT DISTINCT product_key FROM {products}) k ON f.product_key = k.product_key
+  WHERE f.order_date IS NOT NULL),
+keys AS (
+  SELECT product_key, min(order_date) AS first_date, max(order_date) AS last_date,
+         count(DISTINCT order_number) AS orders, count(DISTINCT customer_key) AS customers,
+         sum(sales_amount) AS sales, sum(quantity) AS quantity,
+         sum(unit_price) AS unit_sum, count(unit_price) AS unit_count
+  FROM lines GROUP BY product_key),
+life AS (
+  SELECT p.product_key, p.product_name, p.category, p.subcategory, p.cost,
+         max(k.last_date) AS last_sale_date, {_since("min(k.first_date)", "max(k.last_date)", 32)} AS lifespan,
+         max(k.orders) AS total_orders, CAST(sum(k.sales) AS DECIMAL(28,2)) AS total_sales,
+         sum(k.quantity) AS total_quantity, max(k.customers) AS total_customers,
+         try_divide(sum(k.unit_sum), CAST(sum(k.unit_count) AS DECIMAL(20,0))) AS unit_price
+  FROM keys k LEFT JOIN {products} p ON k.product_key = p.product_key
+  GROUP BY p.product_key, p.product_name, p.category, p.subcategory, p.cost)
+SELECT product_key, product_name, category, subcategory, cost, last_sale_date,
+       {_since("last_sale_date", f"DATE '{as_of}'", 32)} AS recency_in_months,
+       CASE WHEN total_sales > {high} THEN 'High-performer' WHEN total_sales >= {mid} THEN 'Mid-Range'
+            ELSE 'Low-Performer' END AS product_segment,
+       lifespan, total_orders, total_sales, total_quantity, total_customers,
+       CAST(round(unit_price, 1) AS DOUBLE) AS avg_selling_price,
+       CASE WHEN total_orders = 0 THEN 0D
+            ELSE CAST(try_divide(total_sales, total_orders) AS DOUBLE) END AS avg_order_revenue,
+       CASE WHEN lifespan = 0 THEN 0D
+            ELSE CAST(try_divide(total_sales, lifespan) AS DOUBLE) END AS avg_monthly_revenue
+FROM life"""
+
+
+def product_report(sales: DataFrame, products: DataFrame, as_of, high=50000, mid=10000) -> DataFrame:
     """One row per sold product version with recency, segment, lifespan, orders, sales,
     quantity, buyers and average revenues. Undated lines are left out."""
-    as_of = _date(as_of)
-    dated = sales.where(F.col("order_date").isNotNull())
-    unit = F.when(F.col("quantity") != 0,
-                  F.try_divide(F.col("sales_amount"), F.col("quantity")).cast("decimal(30,12)"))
-    lines = dated.select("product_key", "order_number", "customer_key", "order_date",
-                         "sales_amount", "quantity", unit.alias("unit_price"))
-    cols = ("product_name", "category", "subcategory", "cost")
-    # Measures per dimension-side key first (unknown keys merge into the NULL key), so
-    # the distinct counts expand only narrow rows; one row per key then takes the
-    # attributes. A key held by several dimension rows gets one row per attribute
-    # variant, and identical repeated rows count the key's lines once per copy.
-    keys = products.select("product_key").distinct()
-    per_key = known_key(lines, keys, "product_key").groupBy("product_key").agg(
-        F.max("order_date").alias("last_sale_date"),
-        F.min("order_date").alias("first_sale_date"),
-        F.count_distinct("order_number").alias("total_orders"),
-        F.sum("sales_amount").alias("total_sales"),
-        F.sum("quantity").alias("total_quantity"),
-        F.count_distinct("customer_key").alias("total_customers"),
-        F.sum("unit_price").alias("unit_sum"), F.count("unit_price").alias("unit_count"))
-    agg = attach(per_key, products, "product_key", cols).groupBy("product_key", *cols).agg(
-        F.max("last_sale_date").alias("last_sale_date"),
-        F.min("first_sale_date").alias("first_sale_date"),
-        F.max("total_orders").alias("total_orders"),
-        F.sum("total_sales").cast("decimal(28,2)").alias("total_sales"),
-        F.sum("total_quantity").alias("total_quantity"),
-        F.max("total_customers").alias("total_customers"),
-        F.try_divide(F.sum("unit_sum"), F.sum("unit_count").cast("decimal(20,0)")).alias("mean_unit_price"))
-    lifespan = completed_months("first_sale_date", "last_sale_date")
-    s = F.col("total_sales")
-    return agg.select(
-        "product_key", *cols, "last_sale_date",
-        completed_months("last_sale_date", as_of).alias("recency_in_months"),
-        product_segment(s, high, mid).alias("product_segment"),
-        lifespan.alias("lifespan"),
-        "total_orders", "total_sales", "total_quantity", "total_customers",
-        F.round("mean_unit_price", 1).cast("double").alias("avg_selling_price"),
-        F.when(F.col("total_orders") == 0, F.lit(0.0))
-         .otherwise(F.try_divide(s, F.col("total_orders")).cast("double")).alias("avg_order_revenue"),
-        F.when(lifespan == 0, F.lit(0.0))
-         .otherwise(F.try_divide(s, lifespan).cast("double")).alias("avg_monthly_revenue"),
-    )
+    query = product_report_query("{sales}", "{products}", as_of, high, mid)
+    return sales.sparkSession.sql(query, sales=sales, products=products)

@@ -13,10 +13,6 @@ from starlens.functions.util import as_col
 COST_BANDS = ("Below 100", "100-500", "500-1000", "Above 1000")
 # Customer spending segments, in rule order.
 CUSTOMER_SEGMENTS = ("VIP", "Regular", "New")
-# Customer age groups, in rule order.
-AGE_GROUPS = ("Under 20", "20-29", "30-39", "40-49", "50 and above")
-# Product revenue segments, in rule order.
-PRODUCT_SEGMENTS = ("High-performer", "Mid-Range", "Low-Performer")
 
 
 def cost_band(cost) -> Column:
@@ -35,21 +31,6 @@ def customer_segment(lifespan, sales, min_months: int = 12, vip_sales=5000) -> C
                         (life >= min_months, CUSTOMER_SEGMENTS[1])], CUSTOMER_SEGMENTS[2])
 
 
-def age_group(age) -> Column:
-    """Ten-year age bands; an unknown age falls in the last band."""
-    a = as_col(age)
-    return first_match([(a < 20, AGE_GROUPS[0]), (a.between(20, 29), AGE_GROUPS[1]),
-                        (a.between(30, 39), AGE_GROUPS[2]), (a.between(40, 49), AGE_GROUPS[3])],
-                       AGE_GROUPS[4])
-
-
-def product_segment(sales, high=50000, mid=10000) -> Column:
-    """`High-performer` above `high`, `Mid-Range` from `mid`, else `Low-Performer`."""
-    s = as_col(sales)
-    return first_match([(s > high, PRODUCT_SEGMENTS[0]), (s >= mid, PRODUCT_SEGMENTS[1])],
-                       PRODUCT_SEGMENTS[2])
-
-
 def segment(df: DataFrame, label: Column, name: str, count_col: str) -> DataFrame:
     """Label rows and count the non-NULL `count_col` values per label, largest first."""
     return (df.withColumn(name, label).groupBy(name)

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from starlens.functions import exact_mean, month_label, month_start, round_half_up
 from starlens.functions import completed_months
 from starlens.operators.dimension import attach
-from starlens.operators.reports import customer_breadth, customer_report, product_report
+from starlens.operators.reports import (customer_breadth, customer_report_query, product_report,
+                                       product_report_query)
 from starlens.operators.segments import cost_band, customer_segment, segment
 from starlens.operators.trends import compare_periods, cumulative, share, trend
 from starlens.plans.common import (REPORT_DATE, months_sql, percent_text_sql, round_ratio_sql, star,
                                    years_sql)
+from starlens.publish import files, publish_view
+from starlens.sources.star import table_path
 
 MONEY_TOTAL = "decimal(28,2)"
 
@@ -382,11 +385,10 @@ GROUP BY 1 ORDER BY 2 DESC
 # ---- reports ---------------------------------------------------------------------------
 
 def report_customers(spark: SparkSession, folder: str, as_of: str = REPORT_DATE) -> DataFrame:
-    """Lifetime report per buyer, published as the view `report_customers`."""
-    s = star(spark, folder)
-    report = customer_report(s.sales, s.customers, as_of)
-    report.createOrReplaceTempView("report_customers")
-    return report
+    """Lifetime report per buyer, published as `report_customers`; reading the name always
+    evaluates the report over the current order lines and customers."""
+    return publish_view(spark, "report_customers", customer_report_query(
+        files(table_path(folder, "fact_sales")), files(table_path(folder, "dim_customers")), as_of))
 
 
 def _report_customers_sql(as_of: str) -> str:
@@ -457,10 +459,10 @@ REPORT_PRODUCTS_SQL = _report_products_sql(REPORT_DATE)
 
 
 def report_products_view(spark: SparkSession, folder: str, as_of: str = REPORT_DATE) -> DataFrame:
-    """The product report published as the view `report_products`; reading the name
-    always evaluates the report over the current inputs."""
-    report_products(spark, folder, as_of).createOrReplaceTempView("report_products")
-    return spark.table("report_products")
+    """The product report published as `report_products`; reading the name always
+    evaluates the report over the current order lines and products."""
+    return publish_view(spark, "report_products", product_report_query(
+        files(table_path(folder, "fact_sales")), files(table_path(folder, "dim_products")), as_of))
 
 
 REPORT_PRODUCTS_VIEW_SQL = REPORT_PRODUCTS_SQL
@@ -497,8 +499,10 @@ ADVANCED = {
     "product_cost_segments": product_cost_segments,
     "customer_segments": customer_segments,
     "report_customers": report_customers,
-    "report_products": report_products,
+    "report_products": report_products_view,
 }
+# Statements whose name is a view over the current tables.
+LIVE_REPORTS = ("report_customers", "report_products")
 
 # Analyses the advanced script describes in its comments, built on the same operators.
 DESCRIBED = {

@@ -6,11 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.publish import publish, run_folder
-from starlens.session import pin
+from starlens.publish import add_version, newest_version, publish, run_folder
+from starlens.session import pin, source_dir
 from starlens.sources import read_table
 from starlens.sources.catalog import (latest_versions, parse_lines, quarantined, upsert_products,
                                       valid_products)
+from starlens.sources.schemas import PRODUCTS
 
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,17 +59,22 @@ PRODUCT_CATALOG_LOAD_SQL = _valid_lines_sql()
 def product_catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The product dimension after merging the valid delivered lines.
 
-    Writes the merged table as a new version of `dim_products` (a fresh run folder; the
-    previous version is left in place) and moves the `dim_products` view to it, so
-    readers of the name see the merged table. Invalid lines go to
-    `product_catalog_quarantine` next to it. Re-running with the same inputs produces
-    the same table.
+    Rows merged from earlier deliveries are kept between runs, so a new delivery builds on
+    them: its lines replace them key by key, and both replace rows of `dim_products`. The
+    merged table is written in a fresh run folder and published as `dim_products`, with the
+    invalid lines as `product_catalog_quarantine` next to it. Re-running with the same
+    inputs produces the same table.
     """
     out = run_folder(spark, "product_catalog_upsert")
     parsed = pin(_parsed(spark, folder))
     publish(spark, quarantined(parsed), "product_catalog_quarantine", out)
-    merged = upsert_products(read_table(spark, folder, "dim_products"),
-                             latest_versions(valid_products(parsed)))
+    revisions = latest_versions(valid_products(parsed))
+    store = source_dir(spark, "product_revisions", folder)
+    earlier = newest_version(spark, store)
+    if earlier:
+        revisions = upsert_products(spark.read.schema(PRODUCTS).parquet(earlier[1]), revisions)
+    kept = add_version(spark, revisions, store, earlier[0] + 1 if earlier else 0)
+    merged = upsert_products(read_table(spark, folder, "dim_products"), spark.read.schema(PRODUCTS).parquet(kept))
     return publish(spark, merged, "dim_products", out)
 
 

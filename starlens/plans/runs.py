@@ -2,12 +2,13 @@
 
 A script run executes every statement of one analysis script on the same star, writes
 each result as a table named after the statement (all in one run folder) and returns one
-row per statement with the number of rows it produced, counted from the written table.
+row per statement with the number of rows it produced, counted from the written table. The
+two reports keep their published names, which always show the current order lines.
 """
 
 from __future__ import annotations
 
-import hashlib
+import os
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from starlens.operators.reports import customer_report
 from starlens.plans import advanced, exploration
 from starlens.plans.common import REPORT_DATE, star
-from starlens.publish import append_snapshot, publish, read_snapshots, run_folder
-from starlens.session import job_dir
+from starlens.publish import append_snapshot, publish, run_folder
+from starlens.session import source_dir
 
 
 def run_script(spark: SparkSession, folder: str, statements: dict, job: str,
@@ -34,7 +35,12 @@ def run_script(spark: SparkSession, folder: str, statements: dict, job: str,
 
     def write(item):
         name, fn = item
-        return publish(spark, fn(spark, folder), name, out)
+        result = fn(spark, folder)
+        if name not in advanced.LIVE_REPORTS:
+            return publish(spark, result, name, out)
+        path = os.path.join(out, name)
+        result.write.parquet(path)
+        return spark.read.parquet(path)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         written = list(pool.map(write, statements.items()))
@@ -50,8 +56,7 @@ def exploration_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def advanced_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run every advanced-analysis statement end to end (trends, cumulative, performance,
-    share, segments and both reports); the customer report is also the view
-    `report_customers`."""
+    share, segments and both reports)."""
     return run_script(spark, folder, advanced.ADVANCED, "advanced_analysis_run")
 
 
@@ -71,21 +76,19 @@ SNAPSHOT_COLUMNS = ["as_of", "customer_key", "customer_number", "customer_name",
 
 def customer_report_history(spark: SparkSession, folder: str) -> str:
     """Location of the customer-report history for the star in `folder`."""
-    digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    return job_dir(spark, "report_customers_history", digest)
+    return source_dir(spark, "report_customers_history", folder)
 
 
 def report_customers_snapshot(spark: SparkSession, folder: str, as_of: str = REPORT_DATE,
                               history: str | None = None) -> DataFrame:
     """Add the customer report at `as_of` to a dated history partitioned by `as_of` and
-    return that snapshot. Re-running an `as_of` supersedes only that snapshot; other
-    snapshots stay as they were."""
+    return that snapshot. The history is published as `report_customers_history`. Re-running
+    an `as_of` replaces only that snapshot for its readers; other snapshots stay as they were."""
     s = star(spark, folder)
     history = history or customer_report_history(spark, folder)
     report = customer_report(s.sales, s.customers, as_of).withColumn("as_of", F.lit(as_of).cast("date"))
-    append_snapshot(spark, report, history, "as_of")
-    current = read_snapshots(spark, history, "as_of").withColumn("as_of", F.col("as_of").cast("date"))
-    return current.where(F.col("as_of") == F.lit(as_of).cast("date")).select(*SNAPSHOT_COLUMNS)
+    snapshots = append_snapshot(spark, report, history, "as_of", "report_customers_history")
+    return snapshots.where(F.col("as_of") == F.lit(as_of).cast("date")).select(*SNAPSHOT_COLUMNS)
 
 
 REPORT_CUSTOMERS_SNAPSHOT_SQL = f"SELECT DATE '{REPORT_DATE}' AS as_of, * FROM ({advanced.REPORT_CUSTOMERS_SQL})"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -75,6 +76,11 @@ def job_dir(spark: SparkSession, job: str, *parts: str) -> str:
     return os.path.join(work_dir(spark), "starlens", job, *parts)
 
 
+def source_dir(spark: SparkSession, job: str, folder: str) -> str:
+    """Where a job keeps what it stores between runs for the tables in `folder`."""
+    return job_dir(spark, job, hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12])
+
+
 def new_run_id() -> str:
     """A unique id for one run, used to keep each run's output in its own folder."""
     return uuid.uuid4().hex[:12]

@@ -6,13 +6,15 @@ processes lines that arrived since. On a cluster the same query can run continuo
 with a processing-time trigger instead.
 
 Aggregates that must be exact over all history (daily totals, distinct buyers, lifetime
-reports) keep running values in Spark's checkpointed state store and publish the keys
-each micro-batch changed into a `KeyedTable`.
+reports) keep running values in Spark's checkpointed state store and log the keys each
+micro-batch changed into a `KeyedTable`, published under the name of the job.
+
+A run takes at most `FILES_PER_BATCH` files into one micro-batch, so that a first run over
+a long backlog is many batches of a bounded size.
 """
 
 from __future__ import annotations
 
-import hashlib
 import os
 from collections.abc import Sequence
 
@@ -24,30 +26,30 @@ from pyspark.sql.types import (DateType, DecimalType, IntegerType, LongType, Str
 from starlens.functions import completed_months, month_start
 from starlens.operators.dimension import attach
 from starlens.operators.segments import customer_segment
-from starlens.session import job_dir, pin
+from starlens.session import pin, source_dir
 from starlens.sources import read_table
 from starlens.sources.schemas import SALES
 from starlens.streaming.sinks import KeyedTable, same_keys
 
 TOTAL = DecimalType(28, 2)
 SALES_COLUMNS = [f.name for f in SALES.fields]
+FILES_PER_BATCH = 1000
 
 
-def order_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def order_lines(spark: SparkSession, folder: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """The order-line table of `folder` as a stream, oldest files first.
 
     The path is given as a glob (a one-character class), which the file stream source
     accepts both for a table stored as one file and for a folder of files.
     """
-    reader = spark.readStream.schema(SALES).option("latestFirst", "false")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = (spark.readStream.schema(SALES).option("latestFirst", "false")
+              .option("maxFilesPerTrigger", str(max_files_per_trigger)))
     return reader.parquet(os.path.join(folder, "[f]act_sales.parquet"))
 
 
 def stream_store(spark: SparkSession, job: str, folder: str) -> str:
     """Where a job keeps its checkpoint and tables for the source in `folder`."""
-    return job_dir(spark, job, hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12])
+    return source_dir(spark, job, folder)
 
 
 def _run(query_writer, checkpoint: str) -> None:
@@ -66,9 +68,9 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, table: str, checkpoint:
 
     Repeats share `load_ts`, so the table is partitioned by its calendar month and each
     batch is compared only with the stored partitions of the load months it contains: these
-    few dates are collected first, so that Spark lists and reads no other partition. Each batch writes about one file
-    per load month it touches; the rebalance lets adaptive execution split a month that
-    holds a large share of the batch over several writers. A replayed batch finds its own
+    few dates are collected first, so that Spark reads no other partition. Each batch
+    writes about one file per load month it touches; the rebalance lets adaptive execution
+    split a month that holds a large share of the batch over several writers. A replayed batch finds its own
     lines already stored and appends nothing, so repeats are dropped across restarts too.
     """
     spark.createDataFrame([], INGESTED).write.mode("append").partitionBy("load_month").parquet(table)
@@ -86,7 +88,7 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, table: str, checkpoint:
     _run(lines.writeStream.foreachBatch(write_batch), checkpoint)
 
 
-def stream_fact_ingest(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_fact_ingest(spark: SparkSession, folder: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Order lines appended to a warehouse table as they arrive, exact repeats dropped."""
     store = stream_store(spark, "stream_fact_ingest", folder)
     table = os.path.join(store, "fact_sales")
@@ -115,14 +117,14 @@ def keep_daily_sales(spark: SparkSession, lines: DataFrame, store: str) -> Keyed
     return table
 
 
-def stream_daily_sales(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_daily_sales(spark: SparkSession, folder: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Daily revenue and line counts kept current as lines arrive, late lines included."""
     store = stream_store(spark, "stream_daily_sales", folder)
-    return keep_daily_sales(spark, order_lines(spark, folder, max_files_per_trigger), store).current()
+    return keep_daily_sales(spark, order_lines(spark, folder, max_files_per_trigger), store).publish("stream_daily_sales")
 
 
 def stream_daily_sales_cutoff(spark: SparkSession, folder: str, max_days: int = 30,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Daily revenue counting only lines loaded within `max_days` of their order date.
 
     Later lines do not change a closed day; they are appended unchanged to the table
@@ -137,7 +139,7 @@ def stream_daily_sales_cutoff(spark: SparkSession, folder: str, max_days: int =
     _run(_daily_totals(lines.where(~late | late.isNull())).writeStream.outputMode("update")
          .foreachBatch(lambda rows, batch_id: table.upsert(rows, batch_id)),
          os.path.join(store, "checkpoint"))
-    return table.current()
+    return table.publish("stream_daily_sales_cutoff")
 
 
 def late_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,7 +174,7 @@ MONTHLY = StructType([StructField("order_month", DateType()), StructField("total
 
 
 def stream_monthly_active_customers(spark: SparkSession, folder: str,
-                                    max_files_per_trigger: int | None = None) -> DataFrame:
+                                    max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Exact distinct buyers and revenue per calendar month, kept current.
 
     A buyer adds one to a month the first time any of their lines for that month
@@ -190,7 +192,7 @@ def stream_monthly_active_customers(spark: SparkSession, folder: str,
     _run(per_month.writeStream.outputMode("update")
          .foreachBatch(lambda changed, batch_id: months.upsert(changed, batch_id)),
          os.path.join(store, "checkpoint"))
-    return months.current()
+    return months.publish("stream_monthly_active_customers")
 
 
 # ---- lifetime customer report ----------------------------------------------------------
@@ -202,7 +204,7 @@ STREAM_REPORT = StructType([
     StructField("customer_segment", StringType())])
 
 
-def stream_customer_report(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+def stream_customer_report(spark: SparkSession, folder: str, max_files_per_trigger: int = FILES_PER_BATCH,
                            min_months: int = 12, vip_sales=5000) -> DataFrame:
     """The lifetime customer report kept current as lines arrive.
 
@@ -236,7 +238,7 @@ def stream_customer_report(spark: SparkSession, folder: str, max_files_per_trigg
 
     _run(life.writeStream.outputMode("update").foreachBatch(write_batch),
          os.path.join(store, "checkpoint"))
-    return report.current()
+    return report.publish("stream_customer_report")
 
 
 # DuckDB statements for the final state of each stream, which equals the batch result

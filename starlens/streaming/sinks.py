@@ -1,65 +1,62 @@
-"""Stored tables for streaming jobs, written from `foreachBatch`.
-
-A keyed table is an append-only log of row versions partitioned by micro-batch id: each
-batch appends the new version of every key it changed, and readers see the latest
-version of each key. A batch that is replayed after a failure recomputes the same rows
-under the same batch id, so the duplicate versions are identical and readers are not
-affected. Nothing is ever deleted or rewritten in place.
-"""
+"""Stored tables for streaming jobs, written from `foreachBatch`."""
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from starlens.publish import add_version, files, newest_version, publish_view
+
 BATCH = "batch_id"
 
 
 class KeyedTable:
-    """A table keyed by `keys`, updated by appending row versions per micro-batch."""
+    """A table with one row per key, brought up to date by micro-batches.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str],
-                 partition_by: Sequence[str] = ()):
-        self.spark, self.path, self.keys = spark, path, list(keys)
-        self.schema = schema
-        self.partition_by = list(partition_by)
-        self.stored_schema = StructType(list(schema.fields) + [StructField(BATCH, LongType())])
-        # An empty write creates the folder, so readers work before the first batch.
-        self._write(spark.createDataFrame([], self.stored_schema))
+    Each micro-batch appends the new row of every key it changed to a change log. When the
+    stream pauses, `publish` folds the log into a new whole version of the table, and the
+    next run starts an empty log, so a read never depends on the number of past batches. A
+    batch replayed after a failure logs the same rows under the same batch id again, which
+    changes nothing.
+    """
 
-    def _write(self, df: DataFrame) -> None:
-        (df.write.mode("append").partitionBy(*(self.partition_by + [BATCH])).parquet(self.path))
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
+        self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
+        self.version = newest_version(spark, path)
+        self.log = os.path.join(path, f"changes-after-{self.version[0] if self.version else 'start'}")
+        self.logged = StructType([*schema.fields, StructField(BATCH, LongType())])
+        # An empty write creates the folder, so that a run without new rows can read it.
+        self._write(spark.createDataFrame([], self.logged))
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the new version of every key in `rows` as of `batch_id`."""
-        self._write(rows.select(*[f.name for f in self.schema.fields]).withColumn(BATCH, F.lit(batch_id).cast("long")))
+    def _write(self, rows: DataFrame) -> None:
+        rows.write.mode("append").partitionBy(BATCH).parquet(self.log)
 
-    def versions(self, upto: int | None = None) -> DataFrame:
-        """Every stored row version, with its batch id."""
-        rows = self.spark.read.schema(self.stored_schema).parquet(self.path)
-        return rows if upto is None else rows.where(F.col(BATCH) <= upto)
-
-    def current(self, upto: int | None = None, only: DataFrame | None = None,
-                on: Sequence[str] = ()) -> DataFrame:
-        """The latest version of every key (as of batch `upto`, if given).
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Log the new row of every key in `rows` as of `batch_id`."""
+        self._write(rows.select(*self.schema.names).withColumn(BATCH, F.lit(batch_id).cast("long")))
 
-        `only` restricts the result to rows matching it on the columns `on` (NULL equal
-        to NULL) before versions are compared, so a partitioned table reads only the
-        partitions of the matching values.
-        """
-        rows = self.versions(upto)
-        if only is not None:
-            rows = same_keys(rows, only, list(on))
-        # An aggregate, not a window: versions collapse per key before the shuffle, so a
-        # key rewritten by every micro-batch never gathers all its versions in one task.
-        values = [f.name for f in self.schema.fields if f.name not in self.keys]
-        latest = rows.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col(BATCH)).alias("__latest"))
-        return latest.select(*[F.col(f.name) if f.name in self.keys else F.col(f"__latest.{f.name}")
-                               for f in self.schema.fields])
+    def publish(self, name: str) -> DataFrame:
+        """Fold the logged changes into the table, publish it under `name` and return it."""
+        changes = self.spark.read.schema(self.logged).parquet(self.log)
+        last = changes.agg(F.max(BATCH)).first()[0]
+        if last is not None or self.version is None:
+            rows = changes
+            if self.version:
+                number, folder = self.version
+                stored = self.spark.read.schema(self.schema).parquet(folder)
+                rows = rows.unionByName(stored.withColumn(BATCH, F.lit(number).cast("long")))
+            # An aggregate, not a window: versions collapse per key before the shuffle, so a
+            # key changed by every micro-batch never gathers all its rows in one task.
+            values = [c for c in self.schema.names if c not in self.keys]
+            latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), BATCH).alias("latest"))
+            table = latest.select(*self.keys, "latest.*").select(*self.schema.names)
+            number = -1 if last is None else last
+            self.version = (number, add_version(self.spark, table, self.path, number))
+        return publish_view(self.spark, name, f"SELECT * FROM {files(self.version[1])}")
 
 
 def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:

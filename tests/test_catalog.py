@@ -86,6 +86,24 @@ def test_upsert_replaces_inserts_and_keeps(spark, delivery):
     assert spark.table("dim_products").count() == 4
 
 
+def test_second_delivery_builds_on_the_first(spark, tmp_path):
+    from starlens.sources.schemas import PRODUCT_CSV_LINES, PRODUCTS
+    # Two deliveries made up for the test.
+    line = "{0},{0},N{0},{1},XX_YY,Toys,Kites,No,3,n/a,05-05-2022"
+    table = os.path.join(str(tmp_path), "product_csv_lines.parquet")
+    frame(spark, PRODUCTS, [(1, 1, "N1", "Kite", None, None, None, None, None, None, None)]).write.parquet(
+        os.path.join(str(tmp_path), "dim_products.parquet"))
+
+    def deliver(*lines):
+        frame(spark, PRODUCT_CSV_LINES, [("b.csv", i, text) for i, text in enumerate(lines)]).write.mode(
+            "overwrite").parquet(table)
+        return {r.product_key: r.product_name for r in catalog.product_catalog_upsert(spark, str(tmp_path)).collect()}
+
+    assert deliver(line.format(2, "Top"), line.format(3, "Yoyo")) == {1: "Kite", 2: "Top", 3: "Yoyo"}
+    for _ in range(2):
+        assert deliver(line.format(3, "Ball")) == {1: "Kite", 2: "Top", 3: "Ball"}
+
+
 def test_read_product_csv_file(spark, tmp_path):
     from starlens.sources.catalog import read_product_csv
     # A small catalogue file, made up for the test, with CRLF endings, an apostrophe, a

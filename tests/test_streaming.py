@@ -93,6 +93,20 @@ def test_stream_resumes_and_replays_exactly_once(spark, landing, job, sql):
     assert_same(run(spark, landing, max_files_per_trigger=1), duck(landing), sql)
 
 
+def test_published_table_has_one_row_per_key(spark, landing):
+    rows = _lines(4, 60, dt.date(2023, 1, 1))
+    for part in range(3):
+        _deliver(landing, part, rows[part * 20:part * 20 + 20])
+        jobs.stream_daily_sales(spark, landing, max_files_per_trigger=1)
+    _forget_last_commit(spark, "stream_daily_sales", landing)
+    jobs.stream_daily_sales(spark, landing, max_files_per_trigger=1)
+    published = spark.table("stream_daily_sales")
+    days = {r[3] for r in rows if r[3]}
+    assert published.count() == len(days) == published.select("order_date").distinct().count()
+    # All rows come from the newest version alone, whatever the number of batches before.
+    assert len({os.path.dirname(f) for f in published.inputFiles()}) == 1
+
+
 def test_late_lines_are_diverted(spark, landing):
     rows = _lines(3, 70, dt.date(2023, 1, 1))
     _deliver(landing, 0, rows)
