@@ -43,26 +43,24 @@ def fact_sales_quality(spark: SparkSession, folder: str, late_days: int = 30) ->
     s = star(spark, folder)
     f = s.sales
     delay = F.datediff(F.to_date("load_ts"), F.col("order_date"))
-    row_checks = f.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("order_date").isNull()).alias("missing_order_date"),
-        F.count_if(F.col("price").isNull()).alias("missing_price"),
-        F.count_if(F.col("quantity") == 0).alias("zero_quantity"),
-        F.count_if(F.col("order_date").isNotNull() & (delay > late_days)).alias("late_rows"))
-    distinct_rows = f.groupBy(*SALES_COLUMNS).count().agg(F.count(F.lit(1)).alias("v"))
-    rows = as_rows(row_checks, {c: c for c in ("rows", "missing_order_date", "missing_price",
-                                               "zero_quantity", "late_rows")}, "bigint",
-                   "check_name", "row_count")
+    # One pass over the distinct lines and their number of copies serves every row check.
+    copies = F.col("count")
+    checks = {
+        "rows": copies,
+        "missing_order_date": F.when(F.col("order_date").isNull(), copies),
+        "missing_price": F.when(F.col("price").isNull(), copies),
+        "zero_quantity": F.when(F.col("quantity") == 0, copies),
+        "late_rows": F.when(delay > late_days, copies),
+        "repeated_rows": copies - 1,
+    }
+    counted = f.groupBy(*SALES_COLUMNS).count().agg(
+        *[F.coalesce(F.sum(n), F.lit(0)).alias(name) for name, n in checks.items()])
+    rows = as_rows(counted, {c: c for c in checks}, "bigint", "check_name", "row_count")
     unknown_c = _unknown_keys(f, s.customers, "customer_key").select(
         F.lit("unknown_customer").alias("check_name"), F.col("v").cast("bigint").alias("row_count"))
     unknown_p = _unknown_keys(f, s.products, "product_key").select(
         F.lit("unknown_product").alias("check_name"), F.col("v").cast("bigint").alias("row_count"))
-    # rows minus distinct rows, as a sum over two one-row frames (no join needed)
-    repeated = (row_checks.select(F.col("rows").alias("v"))
-                .unionByName(distinct_rows.select((-F.col("v")).alias("v")))
-                .agg(F.sum("v").cast("bigint").alias("row_count"))
-                .select(F.lit("repeated_rows").alias("check_name"), "row_count"))
-    return rows.unionByName(unknown_c).unionByName(unknown_p).unionByName(repeated)
+    return rows.unionByName(unknown_c).unionByName(unknown_p)
 
 
 FACT_SALES_QUALITY_SQL = """
@@ -150,10 +148,14 @@ def category_country_rollup(spark: SparkSession, folder: str) -> DataFrame:
     country stays distinct from a subtotal."""
     s = star(spark, folder)
     lines = s.sales.select("product_key", "customer_key", "order_number", "sales_amount", "quantity")
-    named = attach(attach(lines, s.products, "product_key", ["category"]),
-                   s.customers, "customer_key", ["country"])
+    # Lines are summed per order before the country is attached and the levels are expanded;
+    # the order number stays in the key, so orders can still be counted at every level.
+    per_order = (attach(lines, s.products, "product_key", ["category"])
+                 .groupBy("category", "customer_key", "order_number")
+                 .agg(F.sum("sales_amount").alias("s"), F.sum("quantity").alias("q")))
+    named = attach(per_order, s.customers, "customer_key", ["country"])
     r = named.rollup("category", "country").agg(
-        F.sum("sales_amount").alias("total_sales"), F.sum("quantity").alias("total_quantity"),
+        F.sum("s").cast(MONEY_TOTAL).alias("total_sales"), F.sum("q").alias("total_quantity"),
         F.count_distinct("order_number").alias("total_orders"), F.grouping_id().alias("g"))
     level = F.when(F.col("g") == 0, "category_country").when(F.col("g") == 1, "category").otherwise("total")
     return r.select(level.alias("level"), "category", "country", "total_sales", "total_quantity",
@@ -338,17 +340,15 @@ def approx_monthly_active_customers(spark: SparkSession, folder: str, rsd: float
             .orderBy("order_month"))
 
 
-def approx_price_quantiles_by_category(spark: SparkSession, folder: str,
-                                       accuracy: int = 10000) -> DataFrame:
-    """Approximate median and 90th percentile line price per product category; rank error
-    is at most n / `accuracy`. Quantile sketches merge map-side before the shuffle."""
+def approx_price_quantiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and 90th percentile line price per product category, read from a histogram of
+    the prices: lines are counted per product and price before the category is attached."""
     s = star(spark, folder)
-    priced = s.sales.where(F.col("price").isNotNull()).select("product_key", "price")
-    named = attach(priced, s.products, "product_key", ["category"])
-    q = F.percentile_approx("price", [0.5, 0.9], accuracy)
-    return (named.groupBy("category").agg(q.alias("q"))
-            .select("category", F.col("q")[0].cast("double").alias("median_price"),
-                    F.col("q")[1].cast("double").alias("p90_price")))
+    priced = s.sales.where(F.col("price").isNotNull()).groupBy("product_key", "price").count()
+    hist = (attach(priced, s.products, "product_key", ["category"])
+            .groupBy("category", "price").agg(F.sum("count").alias("lines")))
+    q = histogram_quantiles(hist, ["category"], "price", "lines", {"median_price": 0.5, "p90_price": 0.9})
+    return q.select("category", F.col("median_price").cast("double"), F.col("p90_price").cast("double"))
 
 
 # ---- learned segments ------------------------------------------------------------------
@@ -367,12 +367,10 @@ def customer_clusters(spark: SparkSession, folder: str, k: int = 4, as_of: str =
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
     s = star(spark, folder)
-    dated = attach(s.dated_sales().select("customer_key", "order_number", "order_date", "sales_amount"),
-                   s.customers, "customer_key").where(F.col("customer_key").isNotNull())
-    buyers = dated.groupBy("customer_key").agg(
+    buyers = s.dated_sales().groupBy("customer_key").agg(
         F.datediff(F.lit(as_of).cast("date"), F.max("order_date")).alias("recency_days"),
         F.count_distinct("order_number").alias("frequency"),
-        F.sum("sales_amount").alias("monetary"))
+        F.sum("sales_amount").alias("monetary")).join(s.customers, "customer_key", "left_semi")
     feats = buyers.select(
         "*",
         F.col("recency_days").cast("double").alias("f_r"),
@@ -608,8 +606,9 @@ def product_abc_classes(spark: SparkSession, folder: str, a: float = 0.8, b: flo
            .groupBy("product_key", "product_name", "category")
            .agg(F.sum("v").cast(MONEY_TOTAL).alias("total_sales")))
     weight = F.coalesce(F.col("total_sales"), F.lit(0))
-    ranked = per.select("*", weight.alias("__w"),
-                        F.struct((-weight).alias("r"), F.col("product_key").alias("k")).alias("__order"))
+    # Pinned once: the positions and the final join read the same product rows.
+    ranked = pin(per.select("*", weight.alias("__w"),
+                            F.struct((-weight).alias("r"), F.col("product_key").alias("k")).alias("__order")))
     pos = value_positions(ranked, "__order", name="sales_before", total="overall_sales", weight="__w")
     overall = F.col("overall_sales").cast("double")
     before = F.try_divide(F.col("sales_before").cast("double"), overall)
@@ -650,8 +649,9 @@ def customer_revenue_concentration(spark: SparkSession, folder: str,
     """
     s = star(spark, folder)
     known = s.customers.select("customer_key").where(F.col("customer_key").isNotNull())
-    per = (s.sales.groupBy("customer_key").agg(F.coalesce(F.sum("sales_amount"), F.lit(0)).alias("v"))
-           .join(known, "customer_key", "left_semi"))
+    # Pinned once: the positions and the final join read the same buyer rows.
+    per = pin(s.sales.groupBy("customer_key").agg(F.coalesce(F.sum("sales_amount"), F.lit(0)).alias("v"))
+              .join(known, "customer_key", "left_semi"))
     ranked = per.join(value_positions(per, "v", descending=True, name="ahead", total="buyers"), "v")
     cols = []
     for i, p in enumerate(top_percents):
