@@ -187,9 +187,13 @@ def train_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Train on at most `docs_per_language` texts of each language, chosen by a hash of the id.
     A fifth of them only serves to calibrate. Rows with a NULL language or id are left out; a
     language whose texts have no letters is not learned."""
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
+    order = (F.xxhash64("id"), "id")
+    # First the candidates of many small parts of each language, so that no task sorts a whole one.
+    part = F.pmod(F.xxhash64("id", F.lit("part")), F.lit(1024))
+    in_part, first = Window.partitionBy("lang", part).orderBy(*order), Window.partitionBy("lang").orderBy(*order)
     rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     chosen = (rows.where("id IS NOT NULL AND lang IS NOT NULL").select("id", "lang")
+              .withColumn("place", F.row_number().over(in_part)).where(F.col("place") <= docs_per_language)
               .withColumn("place", F.row_number().over(first)).where(F.col("place") <= docs_per_language))
     sample = pin(rows.drop("lang").join(sized(pin(chosen)), "id"))
     aside = F.col("place") % 5 == 0
