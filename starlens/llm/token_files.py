@@ -47,6 +47,9 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         self.tokenizer = Tokenizer.from_str(definition)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        vocabulary = self.tokenizer.get_vocab()
+        self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.after_space[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True  # Ġ stands for a space
         self.words: dict[str, bytes] = {}
         self.held = 0
 
@@ -54,10 +57,20 @@ class Encoder:
         return [array(self.dtype.char, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
-        """Encode words that follow a space. None marks what is no word, where texts can't be cut."""
-        ids = self._ids([" " + w for w in words])
-        self.words.update((w, None if not w or w[0].isspace() else i) for w, i in zip(words, ids))
+        """Encode words that follow a space. None marks what is no word, where texts can't be cut.
+
+        All words are encoded as one text, which costs less than one call for each, and its ids
+        are cut where a space begins. Where special tokens swallow spaces, that is not possible."""
         self.held += sum(map(len, words))
+        self.words.update((w, None) for w in words if not w or w[0].isspace())
+        words = [w for w in words if w and not w[0].isspace()]
+        data = self._ids(["".join([" " + w for w in words])])[0]
+        cuts = np.flatnonzero(self.after_space[np.frombuffer(data, self.dtype)]) * self.dtype.itemsize
+        if len(cuts) == len(words):
+            cuts = [*cuts.tolist(), len(data)]
+            self.words.update((w, data[a:b]) for w, a, b in zip(words, cuts, cuts[1:]))
+        else:
+            self.words.update(zip(words, self._ids([" " + w for w in words])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian numbers of `dtype`."""
