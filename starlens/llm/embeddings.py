@@ -1,18 +1,20 @@
-"""Near-duplicate embeddings by NN-descent.
-
-Every vector keeps a short list of its nearest neighbours found so far. The lists start from
-neighbours along random projections and improve in rounds: the neighbours of a vector, and those
-that have it as a neighbour, are compared with each other, since neighbours of neighbours are
-likely to be neighbours. Pairs whose exact cosine reaches the threshold are links.
-
-A dense group has more links than a list has places: its lists are saturated. The lists of
-linked vectors are therefore enlarged to their whole group, which is compared in blocks, so all
-links within a group are counted, without listing them. An audit compares a fixed number of
-vectors with all others and starts further rounds if too many links join different groups.
+"""Near-duplicate embeddings by random orders and NN-descent.
+
+Vectors are sorted by the signs of random projections, so that similar ones come to lie close
+together, and runs of the order are compared. Of every run enough pairs that reach the threshold are kept to join all that are linked in it.
+
+A dense group has more links than a neighbour list has places, and would fill whole runs and
+lists. So each group found is then thinned to a few representatives, and among those, and all vectors
+without a group, neighbours are searched by NN-descent: neighbours of a vector, and those that have it as
+a neighbour, are compared with each other, since neighbours of neighbours are likely to be
+neighbours. Links are counted within whole groups, which are compared in blocks, without listing
+them. An audit compares a fixed number of vectors with all others; as long as too many of their links join
+different groups, new random orders are searched.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,13 +28,15 @@ from starlens.session import pin
 
 THRESHOLD = 0.95
 NEIGHBOURS = 8
-TABLES = 6
-LEAF = 64
+REPRESENTATIVES = 4
+LEAF = 256
+SIGNS = 62
+ORDERS = 6
 BLOCK = 1024
 AUDITED = 2048
 LEAST_RECALL = 0.98
 MAX_ATTEMPTS = 4
-SLACK = 0.01  # searches use half precision; links are checked exactly
+SLACK = 0.002  # searches use half precision, which is off by less; links are checked exactly
 
 
 def _matrix(column: pa.Array, dtype: str) -> np.ndarray:
@@ -67,45 +71,70 @@ def distinct_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> tuple[
     return rows, pin(nodes.select("node", "copies", "unit").mapInArrow(halve, "node long, copies long, unit binary, half binary"))
 
 
-def _nearest(ids: np.ndarray, vectors: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each of a small group its `most` nearest others, as (from, to, cosine)."""
+def joining_pairs(near: np.ndarray, threshold: float) -> np.ndarray:
+    """Positions (i, j) of pairs that join everything that pairs with a cosine of `threshold` join.
+    Pairs too close to the threshold to be sure of are all given, unless others join them."""
+    sure = near >= threshold + SLACK
+    label, left, pairs = np.arange(len(near)), sure.any(1), []
+    for top in np.flatnonzero(left).tolist():
+        reached = [top] if left[top] else []
+        left[top] = False
+        for at in reached:
+            new = np.flatnonzero(sure[at] & left)
+            left[new], label[new] = False, top
+            reached += new.tolist()
+            pairs += [(at, n) for n in new.tolist()]
+    unsure = np.argwhere(np.triu((near >= threshold - SLACK) & (label[:, None] != label)))
+    return np.concatenate([np.array(pairs, int).reshape(-1, 2), unsure])
+
+
+def _nearest(ids: np.ndarray, vectors: np.ndarray, most: int, threshold: float) -> tuple[np.ndarray, ...]:
+    """For each of a small group its `most` nearest others, and the pairs that join the linked ones,
+    as (from, to, cosine, whether it is such a pair)."""
     near = vectors @ vectors.T
     np.fill_diagonal(near, -2)
     most = min(most, len(ids) - 1)
     best = np.argpartition(-near, most - 1, axis=1)[:, :most]
-    return np.repeat(ids, most), ids[best].ravel(), np.take_along_axis(near, best, 1).ravel()
+    joining = joining_pairs(near, threshold)
+    a = np.concatenate([np.repeat(np.arange(len(ids)), most), joining[:, 0]])
+    b = np.concatenate([best.ravel(), joining[:, 1]])
+    return ids[a], ids[b], near[a, b], np.arange(len(a)) >= best.size
 
 
-def _compare_groups(most: int, leaf: int | None = None):
-    """A function over sorted rows (group, node, half) that compares each group's members. With
-    `leaf`, groups are runs of that many rows in order instead."""
+def _compare_groups(most: int, threshold: float, leaf: int = sys.maxsize):
+    """A function over sorted rows (group, node, half) that compares each group's members, in runs
+    of at most `leaf` rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = None
         for batch in batches:
             part = pa.Table.from_batches([batch])
             part = part if kept is None else pa.concat_tables([kept, part])
             group = part["group"].to_numpy()
-            cuts = np.arange(leaf, len(group), leaf) if leaf else np.flatnonzero(group[1:] != group[:-1]) + 1
-            kept = part.slice(cuts[-1] if len(cuts) else 0)
-            yield from _compared(part.slice(0, cuts[-1]) if len(cuts) else part.slice(0, 0), [0, *cuts], most)
+            ends = [0, *(np.flatnonzero(group[1:] != group[:-1]) + 1).tolist(), len(group)]
+            cuts = [at for a, b in zip(ends, ends[1:]) for at in range(a, b, leaf)] or [0]
+            kept = part.slice(cuts[-1])
+            yield from _compared(part.slice(0, cuts[-1]), cuts, most, threshold)
         if kept is not None:
-            yield from _compared(kept, [0, kept.num_rows], most)
+            yield from _compared(kept, [0, kept.num_rows], most, threshold)
     return run
 
 
-def _compared(rows: pa.Table, cuts: list[int], most: int) -> Iterator[pa.RecordBatch]:
+def _compared(rows: pa.Table, cuts: list[int], most: int, threshold: float) -> Iterator[pa.RecordBatch]:
     if not rows.num_rows:
         return
     ids, vectors = rows["node"].to_numpy(), _matrix(rows["half"], "<f2")
-    parts = [_nearest(ids[a:b], vectors[a:b], most) for a, b in zip(cuts, cuts[1:]) if b - a > 1]
+    parts = [_nearest(ids[a:b], vectors[a:b], most, threshold) for a, b in zip(cuts, cuts[1:]) if b - a > 1]
     if parts:
-        a, b, cosine = (np.concatenate(x) for x in zip(*parts))
-        yield pa.record_batch({"a": a, "b": b, "cosine": cosine.astype("f4")})
+        a, b, cosine, joins = (np.concatenate(x) for x in zip(*parts))
+        yield pa.record_batch({"a": a, "b": b, "cosine": cosine.astype("f4"), "joins": joins})
+
 
+PAIRS = "a long, b long, cosine float, joins boolean"
 
-def first_neighbours(nodes: DataFrame, tables: int = TABLES, leaf: int = LEAF, most: int = NEIGHBOURS, seed: int = 5) -> DataFrame:
-    """Neighbours (a, b, cosine) among vectors that lie close to each other in an order by the
-    signs of eight random projections and then by one more projection."""
+
+def first_neighbours(nodes: DataFrame, threshold: float, orders: int, leaf: int = LEAF, most: int = 3, seed: int = 0) -> DataFrame:
+    """Pairs (a, b, cosine, joins) of vectors that lie close to each other in one of the random
+    `orders`: the nearest of each vector, and with `joins` those that join the linked ones."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
@@ -113,14 +142,14 @@ def first_neighbours(nodes: DataFrame, tables: int = TABLES, leaf: int = LEAF, m
             for width, rows in _by_width(batch):
                 vectors = _matrix(rows["half"], "<f2")
                 random = np.random.default_rng([seed, width])
-                for k in range(tables):
-                    seen = vectors @ random.standard_normal((width, 9)).astype("f4")
-                    place = (seen[:, :8] > 0) @ (1 << np.arange(8)) + 1 / (1 + np.exp(-seen[:, 8].astype(float)))
-                    yield pa.record_batch({"group": 1000 * k + place, "node": rows["node"], "half": rows["half"]})
+                for k in range(orders):
+                    place = (vectors @ random.standard_normal((width, SIGNS)).astype("f4") > 0) @ (1 << np.arange(SIGNS))
+                    group = np.full(len(place), width * orders + k)
+                    yield pa.record_batch({"group": group, "place": place, "node": rows["node"], "half": rows["half"]})
 
-    placed = nodes.select("node", "half").mapInArrow(run, "group double, node long, half binary")
-    placed = placed.withColumn("width", F.length("half")).repartitionByRange("width", "group").sortWithinPartitions("width", "group", "node")
-    return placed.drop("width").mapInArrow(_compare_groups(most, leaf), "a long, b long, cosine float")
+    placed = nodes.select("node", "half").mapInArrow(run, "group long, place long, node long, half binary")
+    placed = placed.repartitionByRange("group", "place", "node").sortWithinPartitions("group", "place", "node")
+    return pin(placed.drop("place").mapInArrow(_compare_groups(most, threshold, leaf), PAIRS))
 
 
 def _by_width(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -135,21 +164,20 @@ def _best(neighbours: DataFrame, most: int) -> DataFrame:
     return once.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).drop("place")
 
 
-def descend(neighbours: DataFrame, nodes: DataFrame, most: int = NEIGHBOURS, turn: int = 0) -> DataFrame:
-    """One round: compare the neighbours of each vector, and as many of those that list it, with
-    each other, and keep the nearest. Which of the latter take part changes with `turn`."""
+def descend(neighbours: DataFrame, nodes: DataFrame, threshold: float, turn: int = 0) -> DataFrame:
+    """Pairs as of `first_neighbours` from comparing the neighbours of each vector, and as many of
+    those that list it, with each other. Which of the latter take part changes with `turn`."""
     chance = Window.partitionBy("b").orderBy(F.xxhash64(F.lit(turn), "a"))
-    listing = neighbours.withColumn("place", F.row_number().over(chance)).where(F.col("place") <= most)
+    listing = neighbours.withColumn("place", F.row_number().over(chance)).where(F.col("place") <= NEIGHBOURS)
     members = (neighbours.select(F.col("a").alias("group"), F.col("b").alias("node"))
-               .unionByName(listing.select(F.col("b").alias("group"), F.col("a").alias("node"))).distinct()
-               .unionByName(nodes.select(F.col("node").alias("group"), "node")))
+               .unionByName(listing.select(F.col("b").alias("group"), F.col("a").alias("node")))
+               .unionByName(nodes.select(F.col("node").alias("group"), "node")).distinct())
     rows = members.join(nodes.select("node", "half"), "node").select("group", "node", "half")
-    found = rows.repartition("group").sortWithinPartitions("group").mapInArrow(_compare_groups(3), "a long, b long, cosine float")
-    return pin(_best(neighbours.unionByName(found), most))
+    return pin(rows.repartition("group").sortWithinPartitions("group").mapInArrow(_compare_groups(3, threshold), PAIRS))
 
 
-def exact_links(neighbours: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
-    """The neighbours (a, b) whose cosine in double precision reaches the threshold."""
+def exact_links(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """The joining pairs (a, b) whose cosine in double precision reaches the threshold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
@@ -157,12 +185,41 @@ def exact_links(neighbours: DataFrame, nodes: DataFrame, threshold: float) -> Da
                 near = [len(u) == len(v) and np.frombuffer(u, "<f8") @ np.frombuffer(v, "<f8") >= threshold for u, v in pairs]
                 yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
-    pairs = neighbours.where(F.col("cosine") >= threshold - SLACK).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = pairs.where("joins").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     pairs = pairs.join(nodes.select(F.col("node").alias("a"), F.col("unit").alias("u")), "a")
     pairs = pairs.join(nodes.select(F.col("node").alias("b"), F.col("unit").alias("v")), "b")
     return pairs.select("a", "b", "u", "v").mapInArrow(run, "a long, b long")
 
 
+def representatives(nodes: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+    """All vectors without a group and a few of each group; which ones changes with `turn`."""
+    chance = Window.partitionBy("component").orderBy(F.xxhash64(F.lit(turn), "node"), "node")
+    few = groups.withColumn("place", F.row_number().over(chance)).where(F.col("place") <= REPRESENTATIVES)
+    return pin(nodes.join(groups, "node", "left_anti").unionByName(nodes.join(few, "node", "left_semi")))
+
+
+def linked_groups(nodes: DataFrame, threshold: float) -> DataFrame:
+    """`node` and `component` of all vectors with links; see the module's description."""
+    orders = ORDERS
+    groups = nodes.select("node", F.col("node").alias("component")).limit(0)
+
+    def joined(*found: DataFrame) -> DataFrame:
+        links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        for pairs in found:
+            links = links.unionByName(exact_links(pairs, nodes, threshold))
+        return connected_components(links, "a", "b")
+
+    for attempt in range(MAX_ATTEMPTS):
+        groups = joined(first_neighbours(nodes, threshold, orders, seed=2 * attempt))
+        few = representatives(nodes, groups, attempt)
+        near = first_neighbours(few, threshold, orders, seed=2 * attempt + 1)
+        groups = joined(near, descend(pin(_best(near, NEIGHBOURS)), few, threshold, attempt))
+        recall = audit(nodes, groups, threshold)
+        if recall >= LEAST_RECALL:
+            break
+    return groups
+
+
 def audit(nodes: DataFrame, groups: DataFrame, threshold: float, audited: int = AUDITED) -> float:
     """Share of links found: `audited` vectors, chosen by a hash, are compared with all, and a link
     counts as found if both ends are in one group. 1 if they have no links."""
@@ -239,12 +296,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     do vectors of different lengths. Equal vectors are one while neighbours are searched and
     count as links of each other. Rows with a NULL id are left out."""
     rows, nodes = distinct_vectors(vectors, id_col, vector_col)
-    neighbours = pin(_best(first_neighbours(nodes), NEIGHBOURS))
-    for attempt in range(MAX_ATTEMPTS):
-        neighbours = descend(neighbours, nodes, turn=attempt)
-        groups = connected_components(exact_links(neighbours, nodes, threshold), "a", "b")
-        if audit(nodes, groups, threshold) >= LEAST_RECALL:
-            break
+    groups = linked_groups(nodes, threshold)
     labelled = nodes.select("node", "copies", "unit").join(groups, "node", "left").join(count_links(nodes, groups, threshold), "node", "left")
     labelled = labelled.select("unit", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                                F.coalesce("component", "node").alias("component"))
