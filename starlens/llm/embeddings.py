@@ -1,7 +1,9 @@
 """Near-duplicate embeddings by random orders and NN-descent.
 
 Vectors are sorted by the signs of random projections, so that similar ones come to lie close
-together, and runs of the order are compared. Of every run enough pairs that reach the threshold are kept to join all that are linked in it.
+together, and runs of the order are compared. The number of such orders follows from the number of
+vectors and the threshold: a pair just at the threshold meets in one of them with a chance of
+`MEETS`. Of every run enough pairs that reach the threshold are kept to join all that are linked in it.
 
 A dense group has more links than a neighbour list has places, and would fill whole runs and
 lists. So each group found is then thinned to a few representatives, and among those, and all vectors
@@ -16,6 +18,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from math import acos, ceil, log, log2, pi
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +34,11 @@ NEIGHBOURS = 8
 REPRESENTATIVES = 4
 LEAF = 256
 SIGNS = 62
-ORDERS = 6
+MEETS = 0.99
 BLOCK = 1024
 AUDITED = 2048
 LEAST_RECALL = 0.98
-MAX_ATTEMPTS = 4
+MAX_ATTEMPTS = 8
 SLACK = 0.002  # searches use half precision, which is off by less; links are checked exactly
 
 
@@ -71,6 +74,15 @@ def distinct_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> tuple[
     return rows, pin(nodes.select("node", "copies", "unit").mapInArrow(halve, "node long, copies long, unit binary, half binary"))
 
 
+def orders_needed(vectors: int, threshold: float, leaf: int = LEAF, meets: float = MEETS) -> int:
+    """Number of random orders in which a pair with a cosine of `threshold` is in one run of `leaf`
+    vectors at least once, with a chance of `meets`. Two vectors are in one run if they agree in
+    about as many signs as it takes to cut all vectors into runs."""
+    same_sign = 1 - acos(max(-1.0, min(threshold, 1.0))) / pi
+    chance = same_sign ** (1 + log2(max(vectors / leaf, 1)))
+    return 1 if chance >= meets else ceil(log(1 - meets) / log(1 - chance))
+
+
 def joining_pairs(near: np.ndarray, threshold: float) -> np.ndarray:
     """Positions (i, j) of pairs that join everything that pairs with a cosine of `threshold` join.
     Pairs too close to the threshold to be sure of are all given, unless others join them."""
@@ -199,8 +211,9 @@ def representatives(nodes: DataFrame, groups: DataFrame, turn: int) -> DataFrame
 
 
 def linked_groups(nodes: DataFrame, threshold: float) -> DataFrame:
-    """`node` and `component` of all vectors with links; see the module's description."""
-    orders = ORDERS
+    """`node` and `component` of all vectors with links; see the module's description. Fails if the
+    audit still misses too many links after `MAX_ATTEMPTS` searches."""
+    orders = orders_needed(nodes.count(), threshold)
     groups = nodes.select("node", F.col("node").alias("component")).limit(0)
 
     def joined(*found: DataFrame) -> DataFrame:
@@ -216,13 +229,14 @@ def linked_groups(nodes: DataFrame, threshold: float) -> DataFrame:
         groups = joined(near, descend(pin(_best(near, NEIGHBOURS)), few, threshold, attempt))
         recall = audit(nodes, groups, threshold)
         if recall >= LEAST_RECALL:
-            break
-    return groups
+            return groups
+    raise RuntimeError(f"only {recall:.1%} of the links of audited vectors were found in {MAX_ATTEMPTS} searches")
 
 
 def audit(nodes: DataFrame, groups: DataFrame, threshold: float, audited: int = AUDITED) -> float:
-    """Share of links found: `audited` vectors, chosen by a hash, are compared with all, and a link
-    counts as found if both ends are in one group. 1 if they have no links."""
+    """Share of links found, averaged over vectors, so that large groups don't hide missed pairs.
+    `audited` vectors, chosen by a hash, are compared with all, and a link counts as found if both
+    ends are in one group. 1 if they have no links."""
     labelled = nodes.join(groups, "node", "left").select("node", "unit", F.coalesce("component", "node").alias("component"))
     labelled = pin(labelled)
     sample = labelled.orderBy(F.xxhash64("node"), "node").limit(audited).toArrow()
@@ -233,20 +247,21 @@ def audit(nodes: DataFrame, groups: DataFrame, threshold: float, audited: int =
                 for r in [sample.filter(pa.array([len(u) == w for u in sample["unit"].to_pylist()]))]}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = found = 0
+        counts = {w: np.zeros((2, len(ids)), int) for w, (ids, _, _) in by_width.items()}
         for batch in batches:
-            for width, rows in ((w, batch.filter(pa.array([len(u) == w for u in batch["unit"].to_pylist()]))) for w in by_width):
+            for width, rows in ((w, batch.filter(pa.array([len(u) == w for u in batch["unit"].to_pylist()], pa.bool_()))) for w in by_width):
                 ids, component, vectors = by_width[width]
                 for at in range(0, rows.num_rows, BLOCK):
                     part = rows.slice(at, BLOCK)
                     near = _matrix(part["unit"], "<f8") @ vectors.T >= threshold
                     near &= part["node"].to_numpy()[:, None] != ids
-                    links += int(near.sum())
-                    found += int((near & (part["component"].to_numpy()[:, None] == component)).sum())
-        yield pa.record_batch({"links": [links], "found": [found]})
+                    counts[width] += near.sum(0), (near & (part["component"].to_numpy()[:, None] == component)).sum(0)
+        for width, (links, found) in counts.items():
+            yield pa.record_batch({"node": by_width[width][0], "links": links, "found": found})
 
-    links, found = labelled.mapInArrow(run, "links long, found long").agg(F.sum("links"), F.sum("found")).first()
-    return found / links if links else 1.0
+    counted = labelled.mapInArrow(run, "node long, links long, found long").groupBy("node").agg(F.sum("links").alias("links"), F.sum("found").alias("found"))
+    recall = counted.where("links > 0").agg(F.avg(F.col("found") / F.col("links"))).first()[0]
+    return 1.0 if recall is None else recall
 
 
 def count_links(nodes: DataFrame, groups: DataFrame, threshold: float, block: int = BLOCK) -> DataFrame:
