@@ -1,10 +1,12 @@
 """Removal of repeated passages by winnowing over line hashes.
 
-A window is the shortest run of lines from a given line on that has at least `MIN_WORDS` words.
+A window is the shortest run of lines from a given line on, or up to it, that has at least
+`MIN_WORDS` words.
 From each window the line with the smallest hash is selected, so a few lines stand for all
 windows, and a passage of a window's length that occurs twice has the same line selected in both
 places. Selected lines are joined by hash; where one occurs again, the windows around it are
-compared whole, which extends the match to both sides as far as the texts agree. A window that
+compared whole. Each line of a repeated passage lies in a window that ends within the passage,
+from its start or up to its end, so matches reach to both sides as far as the texts agree. A window that
 occurred before is a repeat, and its lines are deleted; the first occurrence stays.
 """
 
@@ -33,9 +35,10 @@ def selected_windows(text: str, min_words: int = MIN_WORDS) -> list[tuple[int, l
     hashes = [xxhash.xxh64_intdigest(line) for _, line in lines]
     words = np.cumsum([0] + [len(line.split()) for _, line in lines])
     found: dict[int, tuple[int, list]] = {}
-    for first, last in enumerate(np.searchsorted(words, words[:-1] + min_words).tolist()):
-        if last > len(lines):
-            break
+    onward = enumerate(np.searchsorted(words, words[:-1] + min_words).tolist())
+    back = enumerate((np.searchsorted(words, words[1:] - min_words, "right") - 1).tolist(), 1)
+    spans = {(first, last) for first, last in onward if last <= len(lines)} | {(first, last) for last, first in back if first >= 0}
+    for first, last in sorted(spans):
         own = hashes[first:last]
         place = first + min(range(len(own)), key=lambda k: (own[k], -k))
         window = xxhash.xxh64_intdigest(np.array(own, np.uint64).tobytes())
