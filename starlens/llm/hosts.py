@@ -4,8 +4,9 @@ Pages with a known outcome (good or bad) give each host a number of bad pages. A
 pages says little by itself, so its rate is shrunk towards that of its registered domain, which
 is shrunk towards its suffix, and that towards the rate of all pages. On each level the rates are
 taken as draws from a beta distribution around the level above; how strongly they are drawn in
-follows from how far they scatter beyond what chance explains (empirical Bayes). A page is
-blocked if even the lower bound of its host's bad rate is too high.
+follows from how far they scatter beyond what chance explains (empirical Bayes). A host without
+known pages has the rate of its registered domain or else of its suffix. A page is blocked if even the
+lower bound of that rate is too high.
 """
 
 from __future__ import annotations
@@ -63,27 +64,38 @@ def _spread(rows: DataFrame) -> Column:
 
 
 def _shrunk(rows: DataFrame) -> DataFrame:
-    """Add the posterior `rate` and its weight in pages, `pages`, to rows as for `_spread`."""
+    """Add the posterior `rate` and its lower bound, `lowest`, to rows as for `_spread`."""
     weight = _spread(rows)
+    deviation = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("pages") + 1))
     return (rows.withColumn("pages", F.col("n") + weight)
-            .withColumn("rate", (F.col("bad") + weight * F.col("mean")) / F.col("pages")))
+            .withColumn("rate", (F.col("bad") + weight * F.col("mean")) / F.col("pages"))
+            .withColumn("lowest", F.col("rate") - BOUND * deviation))
+
 
+def _with_levels(hosts: DataFrame) -> DataFrame:
+    """Add the registered domain (the last two labels of a host) and the suffix (the last one)."""
+    return hosts.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1))
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
-    """`host`, `rate` (expected share of bad pages) and `lowest` (its lower bound) from `outcomes`
-    (host, bad). Rows with a NULL in either are left out. The registered domain is the last two
-    labels of a host, the suffix the last one."""
+
+def host_reputation(outcomes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """`host`, `rate` (expected share of bad pages) and `lowest` (its lower bound) of each different
+    host of `wanted`, from `outcomes` (host, bad); rows with a NULL in either are left out. Both
+    come from the nearest of host, registered domain and suffix that has outcomes, and are NULL if
+    none has."""
     hosts = outcomes.where("host IS NOT NULL AND bad IS NOT NULL").groupBy("host").agg(
         F.count("*").alias("n"), F.sum(F.col("bad").cast("long")).alias("bad"))
-    hosts = pin(hosts.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1)))
+    hosts = pin(_with_levels(hosts))
     total = hosts.agg((F.sum("bad") + 1) / (F.sum("n") + 2)).scalar()
     sums = (F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-    suffixes = _shrunk(hosts.groupBy("suffix").agg(*sums).withColumn("mean", total)).select("suffix", F.col("rate").alias("mean"))
-    domains = hosts.groupBy("domain", "suffix").agg(*sums).join(suffixes, "suffix")
-    domains = pin(_shrunk(domains).select("domain", F.col("rate").alias("mean")))
-    found = _shrunk(hosts.join(domains, "domain"))
-    deviation = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("pages") + 1))
-    return found.select("host", "rate", (F.col("rate") - BOUND * deviation).alias("lowest"))
+    suffixes = pin(_shrunk(hosts.groupBy("suffix").agg(*sums).withColumn("mean", total)).select("suffix", "rate", "lowest"))
+    domains = hosts.groupBy("domain", "suffix").agg(*sums).join(suffixes.select("suffix", F.col("rate").alias("mean")), "suffix")
+    domains = pin(_shrunk(domains).select("domain", "rate", "lowest"))
+    own = _shrunk(hosts.join(domains.select("domain", F.col("rate").alias("mean")), "domain"))
+    found = _with_levels(wanted.select("host").distinct())
+    for level, known in (("host", own), ("domain", domains), ("suffix", suffixes)):
+        found = found.join(known.select(level, F.struct("rate", "lowest").alias(f"by_{level}")), level, "left")
+    nearest = F.coalesce("by_host", "by_domain", "by_suffix")
+    return found.select("host", nearest["rate"].alias("rate"), nearest["lowest"].alias("lowest"))
 
 
 def judge_pages(pages: DataFrame, outcomes: DataFrame, url_col: str = "url", id_col: str = "page_id",
@@ -91,11 +103,11 @@ def judge_pages(pages: DataFrame, outcomes: DataFrame, url_col: str = "url", id_
     """`id`, `host`, `path`, `rule`, `verdict` and `bad_rate` of every row of `pages`.
 
     The rule's verdict stands; without a rule the host's reputation decides. Hosts without a known
-    outcome, also the empty one of NULL and broken URLs, are allowed. Repeated rows are kept."""
+    outcome on any level, also the empty one of NULL and broken URLs, are allowed. Repeated rows are kept."""
     rows = pages.select(F.col(id_col).alias("id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     own = F.when(F.col("lowest") > max_bad, "block").otherwise("allow")
-    return rows.join(host_reputation(outcomes), "host", "left").select(
+    return rows.join(host_reputation(outcomes, rows), "host", "left").select(
         "id", "host", "path", rule.alias("rule"), F.coalesce(verdict, own).alias("verdict"), F.col("rate").alias("bad_rate"))
 
 
