@@ -27,53 +27,71 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 KINDS = ("assign", "access", "hex", "entropy")
 
 WINDOW = 20
-#: Least entropy in bits per character of a window, by its character class. Random strings of 20
-#: characters have about 3.4 bits if hexadecimal and over 4 if made of letters and digits; words
+#: Least entropy in bits per character of a window, by its character class. Of random strings of 20
+#: characters, about 1 in 20 or fewer have less: hexadecimal ones of one case have about 3.4 bits,
+#: letters of one case with digits 3.8, letters of both cases 4.0 with or without digits. Words
 #: have less than 3.9.
-THRESHOLDS = {"hex": 3.0, "mixed": 3.8}
+THRESHOLDS = {"hex": 3.0, "one-case": 3.4, "letters": 3.6, "mixed": 3.8}
+#: Least number of places in a window where a letter and a digit meet for the class "one-case".
+#: Random strings have about 8, names with numbers in them few.
+MEETINGS = 4
 
 #: Strings that look random but are no secrets.
 ALLOWED = (
     re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),  # UUID
     re.compile(r".*(?:EXAMPLE|example|XXXX|xxxx|0123456789|abcdefgh).*"),  # placeholders
-    re.compile(r"[/_=+-]*(?:[A-Za-z]+[/_=+-]+)+[A-Za-z]*"),  # paths and names of words without digits
+    # paths and names of words without digits, also of words joined by capitals
+    re.compile(r"(?:[A-Z]+|[a-z]*(?:[A-Z][a-z]{2,})*)(?:[/_=+-]++(?:[A-Z]+|[a-z]*(?:[A-Z][a-z]{2,})*))*"),
 )
 
 _TERM = [0.0] + [n * log2(n) for n in range(1, WINDOW + 1)]
 
 
-def window_class(digits: int, hexes: int, letters: int) -> str | None:
-    """Character class of a window by its numbers of digits, hexadecimal characters and letters;
-    None for numbers and for words, which have no digits."""
-    if not digits or not letters:
+def window_class(digits: int, hexes: int, letters: int, capitals: int = 1, meetings: int = 0) -> str | None:
+    """Character class of a window by its numbers of digits, hexadecimal characters (the larger one
+    of both cases), letters, capitals, and places where a letter and a digit meet; None for numbers
+    and for words, which have no digits and one case."""
+    one_case = capitals in (0, letters)
+    if not letters or not digits and one_case:
         return None
-    return "hex" if hexes == WINDOW else "mixed"
+    if not digits:
+        return "letters" if 1 < capitals < letters - 1 else None
+    if hexes == WINDOW:
+        return "hex"
+    return "one-case" if one_case and meetings >= MEETINGS else "mixed"
 
 
 def random_parts(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of the parts of a candidate whose windows reach their class's threshold."""
     counts: dict[str, int] = {}
     spread = 0.0  # sum of n log n over the counts of the window's characters
-    digits = hexes = letters = 0
+    digits = hexes = upper_hexes = letters = capitals = meetings = 0
+    meets = [False, *(a.isdigit() and b.isalpha() or a.isalpha() and b.isdigit() for a, b in zip(text, text[1:]))]
     start = end = -1
     for i, new in enumerate(text):
         n = counts.get(new, 0)
         counts[new] = n + 1
         digits += new.isdigit()
         hexes += new in "0123456789abcdef"
+        upper_hexes += new in "0123456789ABCDEF"
         letters += new.isalpha()
+        capitals += new.isupper()
+        meetings += meets[i]
         if i >= WINDOW:
             old = text[i - WINDOW]
             m = counts[old]
             counts[old] = m - 1
             digits -= old.isdigit()
             hexes -= old in "0123456789abcdef"
+            upper_hexes -= old in "0123456789ABCDEF"
             letters -= old.isalpha()
+            capitals -= old.isupper()
+            meetings -= meets[i - WINDOW + 1]
             if new != old:
                 spread += _TERM[n + 1] - _TERM[n] + _TERM[m - 1] - _TERM[m]
         else:
             spread += _TERM[n + 1] - _TERM[n]
-        kind = window_class(digits, hexes, letters) if i >= WINDOW - 1 else None
+        kind = window_class(digits, max(hexes, upper_hexes), letters, capitals, meetings) if i >= WINDOW - 1 else None
         if kind and log2(WINDOW) - spread / WINDOW >= THRESHOLDS[kind]:
             if i - WINDOW + 1 > end:
                 if end > 0:
@@ -94,7 +112,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     known = list(found)
     for m in CANDIDATE.finditer(text):
-        if not m[0].isalpha() and not any(a.fullmatch(m[0]) for a in ALLOWED):
+        if not any(a.fullmatch(m[0]) for a in ALLOWED):
             for a, b in random_parts(m[0]):
                 a, b = a + m.start(), b + m.start()
                 if not any(s < b and a < e for _, s, e in known):
