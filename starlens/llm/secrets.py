@@ -4,7 +4,8 @@ Three patterns find assignments such as `password=...`, access keys and long hex
 Beyond them, every long run of key characters is searched with a sliding window: the Shannon
 entropy of the window's characters is kept current by the counts of the one character that enters
 and the one that leaves, and where it reaches the threshold of the window's character class, the
-covered part is reported. Runs on the allow-list (identifiers and placeholders) are left out.
+covered part is reported. Runs on the allow-list (identifiers and names) and parts with a placeholder
+are left out.
 """
 
 from __future__ import annotations
@@ -39,11 +40,14 @@ MEETINGS = 4
 #: Strings that look random but are no secrets.
 ALLOWED = (
     re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),  # UUID
-    re.compile(r".*(?:EXAMPLE|example|XXXX|xxxx|0123456789|abcdefgh).*"),  # placeholders
     # paths and names of words without digits, also of words joined by capitals
     re.compile(r"(?:[A-Z]+|[a-z]*(?:[A-Z][a-z]{2,})*)(?:[/_=+-]++(?:[A-Z]+|[a-z]*(?:[A-Z][a-z]{2,})*))*"),
 )
 
+#: Marks of placeholders. One that stands alone, as a folder's name does, says nothing about the rest.
+PLACEHOLDER = re.compile(r"EXAMPLE|example|XXXX|xxxx|0123456789|abcdefgh")
+ALONE = re.compile(rf"(?<![A-Za-z0-9])(?:{PLACEHOLDER.pattern})[Ss]?(?![A-Za-z0-9])")
+
 _TERM = [0.0] + [n * log2(n) for n in range(1, WINDOW + 1)]
 
 
@@ -102,6 +106,21 @@ def random_parts(text: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def unknown_keys(run: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the random parts of a candidate whose words hold no placeholder."""
+    cuts = [0, *(at for m in ALONE.finditer(run) for at in m.span()), len(run)]
+    for start, end in zip(cuts[::2], cuts[1::2]):
+        for a, b in random_parts(run[start:end]):
+            a, b = a + start, b + start
+            first, last = a, b
+            while first > start and run[first - 1].isalnum():
+                first -= 1
+            while last < end and run[last].isalnum():
+                last += 1
+            if not PLACEHOLDER.search(run, first, last):
+                yield a, b
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all secrets in code points, by start and then by kind. High-entropy
     parts that overlap a secret of a known format are not reported again."""
@@ -113,7 +132,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     known = list(found)
     for m in CANDIDATE.finditer(text):
         if not any(a.fullmatch(m[0]) for a in ALLOWED):
-            for a, b in random_parts(m[0]):
+            for a, b in unknown_keys(m[0]):
                 a, b = a + m.start(), b + m.start()
                 if not any(s < b and a < e for _, s, e in known):
                     found.append(("entropy", a, b))
