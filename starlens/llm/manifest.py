@@ -16,10 +16,12 @@ with a large share of all rows is never gathered in one task.
 
 from __future__ import annotations
 
+import hashlib
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,9 +29,13 @@ from starlens.llm.common import sized, table
 from starlens.session import job_dir, new_run_id, pin
 
 FAN_OUT = 3
+DEPTH = 6  # levels that are built at once
+MAX_SENT_NODES = 100_000  # about 20 MB
 COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 NODE = "struct<tree: bigint, level: int, position: bigint>"
 NODES = f"node {NODE}, parent {NODE}, slot int, children array<binary>"
+GROWN = pa.schema([("tree", pa.int64()), ("level", pa.int32()), ("position", pa.int64()), ("size", pa.int64()),
+                   ("children", pa.list_(pa.binary())), ("digest", pa.binary())])
 TOP = -1  # number of the tree above the groups' trees
 
 
@@ -72,11 +78,11 @@ def _node(tree: Column, level: Column, position: Column) -> Column:
                     position.cast("bigint").alias("position"))
 
 
-def _linked(level: int, groups: int) -> tuple[Column, Column]:
-    """Parent of a node or leaf at `level`, and its place among the parent's children. The last
-    one of a group's tree hangs in the tree above the groups; the root has no parent."""
+def _linked(groups: int) -> tuple[Column, Column]:
+    """Parent of a node or leaf, and its place among the parent's children. The last node of a
+    group's tree hangs in the tree above the groups; the root has no parent."""
     last = F.col("size") == 1
-    above = F.when(~last, _node(F.col("tree"), F.lit(level + 1), F.floor(F.col("position") / FAN_OUT)))
+    above = F.when(~last, _node(F.col("tree"), F.col("level") + 1, F.floor(F.col("position") / FAN_OUT)))
     above = above.when((F.col("tree") != TOP) & F.lit(groups > 1),
                        _node(F.lit(TOP), F.lit(1), F.floor(F.col("tree") / FAN_OUT)))
     place = F.when(last, F.col("tree")).otherwise(F.col("position"))
@@ -95,26 +101,37 @@ class Manifest:
         return spark.read.parquet(os.path.join(self.folder, name))
 
 
-def _store_levels(level: DataFrame, most: int, groups: int, folder: str) -> DataFrame:
-    """Hash nodes level by level, from rows of tree, position, size and digest, until each tree
-    has one; store the nodes of each level and return the last one of each tree."""
-    spark, number, done = level.sparkSession, 0, []
-    while True:
-        done.append(level.where("size = 1").select("tree", "digest"))
-        if most <= 1:
-            break
-        number, most = number + 1, -(-most // FAN_OUT)
-        runs = level.where("size > 1").groupBy("tree", F.floor(F.col("position") / FAN_OUT).alias("position"), F.ceil(
-            F.col("size") / FAN_OUT).alias("size")).agg(F.array_sort(F.collect_list(F.struct("position", "digest")))["digest"].alias("children"))
-        hashed = F.unhex(F.sha2(F.array_join(F.transform("children", hex_text), ""), 256))
-        nodes = runs.select("tree", "position", "size", _node(F.col("tree"), F.lit(number), F.col("position")).alias("node"),
-                            *_linked(number, groups), "children", hashed.alias("digest"))
-        path = os.path.join(folder, "nodes", f"built={'top' if groups == 0 else 'groups'}-{number}")
-        nodes.write.parquet(path)
-        level = spark.read.parquet(path).select("tree", "position", "size", "digest")
-    last = done[0]
-    for more in done[1:]:
-        last = last.unionByName(more)
+def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The nodes of `DEPTH` levels above each row's run of digests, or up to the tree's last one."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            level, position, size, below, out = row["level"], row["run"] * FAN_OUT ** DEPTH, row["size"], row["digests"], []
+            for _ in range(DEPTH if size > 1 else 0):
+                level, position, size = level + 1, position // FAN_OUT, -(-size // FAN_OUT)
+                runs = [below[i:i + FAN_OUT] for i in range(0, len(below), FAN_OUT)]
+                below = [hashlib.sha256("".join(d.hex() for d in run).encode()).digest() for run in runs]
+                out += [{"tree": row["tree"], "level": level, "position": position + i, "size": size, "children": run, "digest": d}
+                        for i, (run, d) in enumerate(zip(runs, below))]
+                if size == 1:
+                    break
+            yield pa.RecordBatch.from_pylist(out, GROWN)
+
+
+def _store_nodes(bottom: DataFrame, most: int, groups: int, folder: str, name: str) -> DataFrame:
+    """Hash the trees that stand on `bottom` (tree, level, position, size, digest) and store their
+    nodes; return the last node of each. `most` is the size of the largest tree. A run of
+    `FAN_OUT ** DEPTH` digests is one task's work, so some levels are built at once."""
+    last, level = bottom.where("size = 1"), 0
+    while most > 1:
+        run = F.floor(F.col("position") / FAN_OUT ** DEPTH).alias("run")
+        runs = bottom.where("size > 1").groupBy("tree", "level", "size", run).agg(
+            F.array_sort(F.collect_list(F.struct("position", "digest")))["digest"].alias("digests"))
+        nodes = runs.mapInArrow(_grow, "tree long, level int, position long, size long, children array<binary>, digest binary")
+        path = os.path.join(folder, "nodes", f"built={name}-{level}")
+        nodes.select("*", _node(F.col("tree"), F.col("level"), F.col("position")).alias("node"), *_linked(groups)).write.parquet(path)
+        level, most = level + DEPTH, -(-most // FAN_OUT ** DEPTH)
+        built = bottom.sparkSession.read.parquet(path).select(*bottom.columns)
+        last, bottom = last.unionByName(built.where("size = 1")), built.where(F.col("level") == level)
     return last
 
 
@@ -138,15 +155,17 @@ def build_manifest(docs: DataFrame, columns: Sequence[str] = COLUMNS, group_col:
     groups = pin(groups)
     n_groups, most = groups.agg(F.count("*"), F.max("rows")).first()
     known = F.col("group").eqNullSafe(F.col("name"))
-    leaves = leaves.join(sized(groups.drop("rows")), known).select("leaf", "id", "tree", "position", "size", "digest", "offered")
-    leaves.select("*", *_linked(0, n_groups)).write.parquet(os.path.join(folder, "leaves"))
+    leaves = leaves.join(sized(groups.drop("rows")), known).withColumn("level", F.lit(0)).select(
+        "leaf", "id", "tree", "level", "position", "size", "digest", "offered")
+    leaves.select("*", *_linked(n_groups)).write.parquet(os.path.join(folder, "leaves"))
     # With one row at most there are no nodes; the table exists all the same.
     spark.createDataFrame([], NODES).write.parquet(os.path.join(folder, "nodes", "built=none"))
-    stored = spark.read.parquet(os.path.join(folder, "leaves"))
-    _store_levels(stored, most or 0, n_groups, folder).write.parquet(os.path.join(folder, "subroots"))
-    subroots = spark.read.parquet(os.path.join(folder, "subroots"))
-    top = _store_levels(subroots.select(F.lit(TOP).cast("long").alias("tree"), F.col("tree").alias("position"),
-                                        F.lit(n_groups).cast("long").alias("size"), "digest"), n_groups, 0, folder)
+    bottom = spark.read.parquet(os.path.join(folder, "leaves")).select("tree", "level", "position", "size", "digest")
+    _store_nodes(bottom, most or 0, n_groups, folder, "groups").select("tree", "digest").write.parquet(os.path.join(folder, "subroots"))
+    above = spark.read.parquet(os.path.join(folder, "subroots")).select(
+        F.lit(TOP).cast("long").alias("tree"), F.lit(0).alias("level"), F.col("tree").alias("position"),
+        F.lit(n_groups).cast("long").alias("size"), "digest")
+    top = _store_nodes(above, n_groups, 0, folder, "top")
     root = top.select(hex_text(F.col("digest"))).first()
     return Manifest(folder, root and root[0])
 
@@ -157,7 +176,7 @@ CLIMB_SQL = """
 WITH RECURSIVE climb (leaf, step, parent, slot, folded, siblings) AS (
   SELECT leaf, 0, parent, slot, offered, X'' FROM leaves
   UNION ALL
-  SELECT c.leaf, c.step + 1, n.parent, n.slot,
+  SELECT {hint} c.leaf, c.step + 1, n.parent, n.slot,
          unhex(sha2(array_join(transform(n.children, (d, i) -> lower(hex(if(i = c.slot, c.folded, d)))), ''), 256)),
          aggregate(filter(n.children, (d, i) -> i <> c.slot), X'', (part, d) -> concat(part, d))
   FROM climb c JOIN nodes n ON c.parent = n.node)
@@ -175,9 +194,12 @@ def prove(spark: SparkSession, manifest: Manifest) -> DataFrame:
     session = spark.newSession()
     session.conf.set("spark.sql.cteRecursionRowLimit", "-1")
     manifest.read(session, "leaves").createOrReplaceTempView("leaves")
-    session.read.schema(NODES).parquet(os.path.join(manifest.folder, "nodes")).createOrReplaceTempView("nodes")
+    nodes = session.read.schema(NODES).parquet(os.path.join(manifest.folder, "nodes"))
+    nodes.createOrReplaceTempView("nodes")
+    # Few nodes go to every task; more are shuffled, and Spark splits those that many leaves share.
+    hint = "/*+ BROADCAST(n) */" if nodes.count() <= MAX_SENT_NODES else ""
     climbed = os.path.join(manifest.folder, f"climbed-{new_run_id()}")
-    session.sql(CLIMB_SQL).write.parquet(climbed)
+    session.sql(CLIMB_SQL.format(hint=hint)).write.parquet(climbed)
     subroots = manifest.read(spark, "subroots").withColumnRenamed("digest", "subroot")
     return (manifest.read(spark, "leaves").join(spark.read.parquet(climbed), "leaf")
             .join(sized(subroots), "tree").select("id", "digest", "subroot", "proof", "folded"))
