@@ -4,14 +4,14 @@ Every row is a leaf: the SHA-256 digest of its columns. Within each group (a sou
 leaves stand in order, and every `FAN_OUT` consecutive ones are hashed into a node, these again,
 and so on until one digest is left. The groups' digests are hashed in the same way into the root.
 
-The levels are stored as a table of nodes, each with the digests of its children and a link to
-its parent. A recursive query climbs from each leaf: it puts the digest it has come up with in
-the place of the child it stands for, keeps the other children as that level's part of the
-proof, and hashes them all. A row is verified if this ends at the stored root, so a changed row
-is found without reading any other row.
-
-Leaves are numbered by range partitions and nodes have at most `FAN_OUT` children, so a group
-with a large share of all rows is never gathered in one task.
+`DEPTH` levels are built at once. They are stored as rows of nodes: each node with a link to its
+ancestor that many levels up, and the digests beside its way there, level by level. A recursive
+query climbs from each leaf along these links. It hashes the digest it has come up with together
+with its neighbours, level by level, and keeps the neighbours as the leaf's proof. A row is
+verified if this ends at the stored root, so a changed row is found without reading other rows.
+
+Leaves are numbered by range partitions and built in runs of `FAN_OUT ** DEPTH`, so a group with a
+large share of all rows is never gathered in one task. The links lead to few rows, one for each run.
 """
 
 from __future__ import annotations
@@ -29,13 +29,13 @@ from starlens.llm.common import sized, table
 from starlens.session import job_dir, new_run_id, pin
 
 FAN_OUT = 3
-DEPTH = 6  # levels that are built at once
-MAX_SENT_NODES = 100_000  # about 20 MB
+DEPTH = 6
 COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
-NODE = "struct<tree: bigint, level: int, position: bigint>"
-NODES = f"node {NODE}, parent {NODE}, slot int, children array<binary>"
-GROWN = pa.schema([("tree", pa.int64()), ("level", pa.int32()), ("position", pa.int64()), ("size", pa.int64()),
-                   ("children", pa.list_(pa.binary())), ("digest", pa.binary())])
+NODE = "struct<tree: bigint, round: int, position: bigint>"
+PATH = "array<struct<before: binary, after: binary>>"  # for each level the digests on both sides
+GROWN = pa.schema([("tree", pa.int64()), ("size", pa.int64()), ("run", pa.int64()), ("position", pa.int64()), ("digest", pa.binary()),
+                   ("leaf", pa.int64()), ("offered", pa.binary()),
+                   ("path", pa.list_(pa.struct([("before", pa.binary()), ("after", pa.binary())])))])
 TOP = -1  # number of the tree above the groups' trees
 
 
@@ -73,26 +73,10 @@ def numbered(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
             .drop("__group", "__part", "shift"))
 
 
-def _node(tree: Column, level: Column, position: Column) -> Column:
-    return F.struct(tree.cast("bigint").alias("tree"), level.cast("int").alias("level"),
-                    position.cast("bigint").alias("position"))
-
-
-def _linked(groups: int) -> tuple[Column, Column]:
-    """Parent of a node or leaf, and its place among the parent's children. The last node of a
-    group's tree hangs in the tree above the groups; the root has no parent."""
-    last = F.col("size") == 1
-    above = F.when(~last, _node(F.col("tree"), F.col("level") + 1, F.floor(F.col("position") / FAN_OUT)))
-    above = above.when((F.col("tree") != TOP) & F.lit(groups > 1),
-                       _node(F.lit(TOP), F.lit(1), F.floor(F.col("tree") / FAN_OUT)))
-    place = F.when(last, F.col("tree")).otherwise(F.col("position"))
-    return above.alias("parent"), (place % FAN_OUT).cast("int").alias("slot")
-
-
 @dataclass(frozen=True)
 class Manifest:
-    """A stored manifest: `leaves` (one row for each row of the data), `nodes`, `subroots` (one
-    digest for each group) and the root digest; NULL without rows."""
+    """A stored manifest: `rows` (one for each row of the data), the tree's `leaves` and `nodes`,
+    `subroots` (one digest for each group) and the root digest, None without rows."""
 
     folder: str
     root: str | None
@@ -102,37 +86,51 @@ class Manifest:
 
 
 def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The nodes of `DEPTH` levels above each row's run of digests, or up to the tree's last one."""
+    """Hash each row's run of digests, `DEPTH` levels up or to the tree's last node. Returns the
+    run's nodes with their paths, and the digest at the top (without a path)."""
     for batch in batches:
+        out = []
         for row in batch.to_pylist():
-            level, position, size, below, out = row["level"], row["run"] * FAN_OUT ** DEPTH, row["size"], row["digests"], []
-            for _ in range(DEPTH if size > 1 else 0):
-                level, position, size = level + 1, position // FAN_OUT, -(-size // FAN_OUT)
-                runs = [below[i:i + FAN_OUT] for i in range(0, len(below), FAN_OUT)]
-                below = [hashlib.sha256("".join(d.hex() for d in run).encode()).digest() for run in runs]
-                out += [{"tree": row["tree"], "level": level, "position": position + i, "size": size, "children": run, "digest": d}
-                        for i, (run, d) in enumerate(zip(runs, below))]
+            level, size = [n["digest"] for n in row["nodes"]], row["size"]
+            paths, at = [[] for _ in level], list(range(len(level)))
+            for _ in range(DEPTH):
                 if size == 1:
                     break
-            yield pa.RecordBatch.from_pylist(out, GROWN)
-
-
-def _store_nodes(bottom: DataFrame, most: int, groups: int, folder: str, name: str) -> DataFrame:
-    """Hash the trees that stand on `bottom` (tree, level, position, size, digest) and store their
-    nodes; return the last node of each. `most` is the size of the largest tree. A run of
-    `FAN_OUT ** DEPTH` digests is one task's work, so some levels are built at once."""
-    last, level = bottom.where("size = 1"), 0
-    while most > 1:
-        run = F.floor(F.col("position") / FAN_OUT ** DEPTH).alias("run")
-        runs = bottom.where("size > 1").groupBy("tree", "level", "size", run).agg(
-            F.array_sort(F.collect_list(F.struct("position", "digest")))["digest"].alias("digests"))
-        nodes = runs.mapInArrow(_grow, "tree long, level int, position long, size long, children array<binary>, digest binary")
-        path = os.path.join(folder, "nodes", f"built={name}-{level}")
-        nodes.select("*", _node(F.col("tree"), F.col("level"), F.col("position")).alias("node"), *_linked(groups)).write.parquet(path)
-        level, most = level + DEPTH, -(-most // FAN_OUT ** DEPTH)
-        built = bottom.sparkSession.read.parquet(path).select(*bottom.columns)
-        last, bottom = last.unionByName(built.where("size = 1")), built.where(F.col("level") == level)
-    return last
+                for k, (path, i) in enumerate(zip(paths, at)):
+                    first = i - i % FAN_OUT
+                    path.append({"before": b"".join(level[first:i]), "after": b"".join(level[i + 1:first + FAN_OUT])})
+                    at[k] = i // FAN_OUT
+                level = [hashlib.sha256(b"".join(level[i:i + FAN_OUT]).hex().encode()).digest() for i in range(0, len(level), FAN_OUT)]
+                size = -(-size // FAN_OUT)
+            out += [n | {"tree": row["tree"], "size": size, "run": row["run"], "path": path} for n, path in zip(row["nodes"], paths)]
+            out.append({"tree": row["tree"], "size": size, "run": row["run"], "digest": level[0]})
+        yield pa.RecordBatch.from_pylist(out, GROWN)
+
+
+def _store_trees(level: DataFrame, most: int, first: str, folder: str) -> DataFrame:
+    """Build the trees on `level` (tree, position, size, digest, leaf, offered) and store their
+    nodes, those of the first round as table `first`; return the last digest of each tree.
+    `most` is the size of the largest one."""
+    spark, last, number = level.sparkSession, None, 0
+    while True:
+        runs = level.groupBy("tree", "size", F.floor(F.col("position") / FAN_OUT ** DEPTH).alias("run")).agg(
+            F.array_sort(F.collect_list(F.struct("position", "digest", "leaf", "offered"))).alias("nodes"))
+        built = os.path.join(folder, f"built-{first}-{number}")
+        runs.mapInArrow(_grow, f"tree long, size long, run long, position long, digest binary, leaf long, offered binary, path {PATH}"
+                        ).write.parquet(built)
+        rows = spark.read.parquet(built)
+        own = F.struct("tree", F.lit(number).alias("round"), "position").cast(NODE)
+        # The last node of a group's tree is a leaf of the tree above the groups.
+        up = F.when(F.col("size") > 1, F.struct("tree", F.lit(number + 1).alias("round"), F.col("run").alias("position"))).when(
+            F.col("tree") != TOP, F.struct(F.lit(TOP).alias("tree"), F.lit(0).alias("round"), F.col("tree").alias("position"))).cast(NODE)
+        rows.where("path IS NOT NULL").select("leaf", "offered", own.alias("node"), up.alias("parent"), "path").write.mode("append").parquet(
+            os.path.join(folder, "nodes" if number else first))
+        tops = rows.where("path IS NULL").withColumn("position", F.col("run")).select(*level.columns)
+        done = tops.where("size = 1")
+        last, level = done if last is None else last.unionByName(done), tops.where("size > 1")
+        number, most = number + 1, -(-most // FAN_OUT ** DEPTH)
+        if most <= 1:
+            return last
 
 
 def build_manifest(docs: DataFrame, columns: Sequence[str] = COLUMNS, group_col: str = "source",
@@ -155,35 +153,31 @@ def build_manifest(docs: DataFrame, columns: Sequence[str] = COLUMNS, group_col:
     groups = pin(groups)
     n_groups, most = groups.agg(F.count("*"), F.max("rows")).first()
     known = F.col("group").eqNullSafe(F.col("name"))
-    leaves = leaves.join(sized(groups.drop("rows")), known).withColumn("level", F.lit(0)).select(
-        "leaf", "id", "tree", "level", "position", "size", "digest", "offered")
-    leaves.select("*", *_linked(n_groups)).write.parquet(os.path.join(folder, "leaves"))
-    # With one row at most there are no nodes; the table exists all the same.
-    spark.createDataFrame([], NODES).write.parquet(os.path.join(folder, "nodes", "built=none"))
-    bottom = spark.read.parquet(os.path.join(folder, "leaves")).select("tree", "level", "position", "size", "digest")
-    _store_nodes(bottom, most or 0, n_groups, folder, "groups").select("tree", "digest").write.parquet(os.path.join(folder, "subroots"))
+    leaves.join(sized(groups.drop("rows")), known).select("leaf", "id", "tree", "position", "size", "digest", "offered").write.parquet(
+        os.path.join(folder, "rows"))
+    columns = ["tree", "position", "size", "digest", "leaf", "offered"]
+    last = _store_trees(spark.read.parquet(os.path.join(folder, "rows")).select(*columns), most or 0, "leaves", folder)
+    last.select("tree", "digest").write.parquet(os.path.join(folder, "subroots"))
     above = spark.read.parquet(os.path.join(folder, "subroots")).select(
-        F.lit(TOP).cast("long").alias("tree"), F.lit(0).alias("level"), F.col("tree").alias("position"),
-        F.lit(n_groups).cast("long").alias("size"), "digest")
-    top = _store_nodes(above, n_groups, 0, folder, "top")
-    root = top.select(hex_text(F.col("digest"))).first()
+        F.lit(TOP).cast("long").alias("tree"), F.col("tree").alias("position"), F.lit(n_groups).cast("long").alias("size"), "digest",
+        F.lit(None).cast("long").alias("leaf"), F.lit(None).cast("binary").alias("offered"))
+    root = _store_trees(above, n_groups, "nodes", folder).select(hex_text(F.col("digest"))).first()
     return Manifest(folder, root and root[0])
 
 
-# Climbs from every leaf to the root, one level a step. The digest of a step's children, with the
-# climbing one in its slot, is the next step's; the other children are the proof's part.
+# Climbs from every leaf to the root, along one link a step: the digest is hashed with those on both
+# sides at each level passed, which become the step's part of the proof.
 CLIMB_SQL = """
-WITH RECURSIVE climb (leaf, step, parent, slot, folded, siblings) AS (
-  SELECT leaf, 0, parent, slot, offered, X'' FROM leaves
+WITH RECURSIVE climb (leaf, step, parent, folded, siblings) AS (
+  SELECT leaf, 0, parent, {folded}, {siblings} FROM (SELECT *, offered AS reached FROM leaves)
   UNION ALL
-  SELECT {hint} c.leaf, c.step + 1, n.parent, n.slot,
-         unhex(sha2(array_join(transform(n.children, (d, i) -> lower(hex(if(i = c.slot, c.folded, d)))), ''), 256)),
-         aggregate(filter(n.children, (d, i) -> i <> c.slot), X'', (part, d) -> concat(part, d))
-  FROM climb c JOIN nodes n ON c.parent = n.node)
+  SELECT leaf, step + 1, parent, {folded}, {siblings}
+  FROM (SELECT c.leaf, c.step, c.folded AS reached, n.parent, n.path FROM climb c JOIN nodes n ON c.parent = n.node))
 SELECT leaf, max_by(folded, step) AS folded,
        sha2(array_join(transform(array_sort(collect_list(struct(step, siblings))), s -> lower(hex(s.siblings))), ''), 256) AS proof
 FROM climb GROUP BY leaf
-"""
+""".format(folded="aggregate(path, reached, (d, s) -> unhex(sha2(lower(hex(concat(s.before, d, s.after))), 256)))",
+           siblings="aggregate(path, X'', (part, s) -> concat(part, s.before, s.after))")
 
 
 def prove(spark: SparkSession, manifest: Manifest) -> DataFrame:
@@ -193,15 +187,12 @@ def prove(spark: SparkSession, manifest: Manifest) -> DataFrame:
     # setting; here the rows grow with the data.
     session = spark.newSession()
     session.conf.set("spark.sql.cteRecursionRowLimit", "-1")
-    manifest.read(session, "leaves").createOrReplaceTempView("leaves")
-    nodes = session.read.schema(NODES).parquet(os.path.join(manifest.folder, "nodes"))
-    nodes.createOrReplaceTempView("nodes")
-    # Few nodes go to every task; more are shuffled, and Spark splits those that many leaves share.
-    hint = "/*+ BROADCAST(n) */" if nodes.count() <= MAX_SENT_NODES else ""
+    for name in ("leaves", "nodes"):
+        manifest.read(session, name).createOrReplaceTempView(name)
     climbed = os.path.join(manifest.folder, f"climbed-{new_run_id()}")
-    session.sql(CLIMB_SQL.format(hint=hint)).write.parquet(climbed)
+    session.sql(CLIMB_SQL).write.parquet(climbed)
     subroots = manifest.read(spark, "subroots").withColumnRenamed("digest", "subroot")
-    return (manifest.read(spark, "leaves").join(spark.read.parquet(climbed), "leaf")
+    return (manifest.read(spark, "rows").join(spark.read.parquet(climbed), "leaf")
             .join(sized(subroots), "tree").select("id", "digest", "subroot", "proof", "folded"))
 
 
