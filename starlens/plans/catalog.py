@@ -4,14 +4,13 @@ dimension."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from starlens.publish import add_version, newest_version, publish, run_folder
+from starlens.publish import add_version, newest_version, publish, publish_table, run_folder
 from starlens.session import pin, source_dir
 from starlens.sources import read_table
-from starlens.sources.catalog import (latest_versions, parse_lines, quarantined, upsert_products,
-                                      valid_products)
-from starlens.sources.schemas import PRODUCTS
+from starlens.sources.catalog import COLUMNS, new_states, parse_lines, product_versions, quarantined, valid_products
+from starlens.sources.schemas import PRODUCT_CSV_LINES, PRODUCTS
 
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,26 +55,58 @@ FROM v
 PRODUCT_CATALOG_LOAD_SQL = _valid_lines_sql()
 
 
-def product_catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The product dimension after merging the valid delivered lines.
-
-    Rows merged from earlier deliveries are kept between runs, so a new delivery builds on
-    them: its lines replace them key by key, and both replace rows of `dim_products`. The
-    merged table is written in a fresh run folder and published as `dim_products`, with the
-    invalid lines as `product_catalog_quarantine` next to it. Re-running with the same
-    inputs produces the same table.
-    """
-    out = run_folder(spark, "product_catalog_upsert")
+def _record_states(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the current product rows and delivered lines to the states kept for `folder`, publish
+    the invalid lines as `product_catalog_quarantine`, and return all states."""
     parsed = pin(_parsed(spark, folder))
-    publish(spark, quarantined(parsed), "product_catalog_quarantine", out)
-    revisions = latest_versions(valid_products(parsed))
-    store = source_dir(spark, "product_revisions", folder)
+    publish_table(spark, quarantined(parsed), "product_catalog_quarantine")
+    store = source_dir(spark, "product_states", folder)
     earlier = newest_version(spark, store)
-    if earlier:
-        revisions = upsert_products(spark.read.schema(PRODUCTS).parquet(earlier[1]), revisions)
-    kept = add_version(spark, revisions, store, earlier[0] + 1 if earlier else 0)
-    merged = upsert_products(read_table(spark, folder, "dim_products"), spark.read.schema(PRODUCTS).parquet(kept))
-    return publish(spark, merged, "dim_products", out)
+    run = earlier[0] + 1 if earlier else 0
+    schema = StructType([StructField("epoch", IntegerType()), *PRODUCT_CSV_LINES.fields[:2], *PRODUCTS.fields])
+    stored = spark.read.schema(schema).parquet(earlier[1]) if earlier else spark.createDataFrame([], schema)
+    states = stored.unionByName(new_states(stored, read_table(spark, folder, "dim_products"), valid_products(parsed), run))
+    return spark.read.schema(schema).parquet(add_version(spark, states, store, run))
+
+
+def current_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The product dimension with all deliveries merged into it, those of earlier runs included."""
+    return product_versions(_record_states(spark, folder)).where("is_current").select(*COLUMNS)
+
+
+def product_catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The product dimension after merging the valid delivered lines, stored as table
+    `starlens.dim_products`.
+
+    For each product the line of the greatest file name, then line number, wins, whichever run
+    delivered it. A row that has changed in `dim_products` since an earlier run wins over the lines
+    of that run. Re-running with the same inputs gives the same table."""
+    return publish_table(spark, current_products(spark, folder), "dim_products")
+
+
+def product_catalog_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state a product has had, with the file and line it came from (NULL for the row of
+    `dim_products`), stored as table `starlens.product_catalog_history`. Later deliveries add
+    versions; the current ones are the rows of `product_catalog_upsert`."""
+    versions = product_versions(_record_states(spark, folder))
+    return publish_table(spark, versions.select(
+        "product_key", "version_number", "is_current", "file_name", "line_number", *COLUMNS[1:]), "product_catalog_history")
+
+
+PRODUCT_CATALOG_HISTORY_SQL = f"""
+WITH states AS (SELECT CAST(NULL AS VARCHAR) AS file_name, CAST(NULL AS BIGINT) AS line_number, * FROM dim_products
+                UNION ALL ({_valid_lines_sql()})),
+     seen AS (SELECT *, row_number() OVER w AS place,
+                     lag((product_id, product_number, product_name, category_id, category, subcategory, maintenance, cost,
+                          product_line, start_date)::VARCHAR) OVER w AS before,
+                     (product_id, product_number, product_name, category_id, category, subcategory, maintenance, cost,
+                      product_line, start_date)::VARCHAR AS own
+              FROM states WINDOW w AS (PARTITION BY product_key ORDER BY file_name NULLS FIRST, line_number))
+SELECT product_key, CAST(row_number() OVER (PARTITION BY product_key ORDER BY place) AS INTEGER) AS version_number,
+       row_number() OVER (PARTITION BY product_key ORDER BY place DESC) = 1 AS is_current, file_name, line_number, product_id,
+       product_number, product_name, category_id, category, subcategory, maintenance, cost, product_line, start_date
+FROM seen WHERE before IS DISTINCT FROM own
+"""
 
 
 PRODUCT_CATALOG_UPSERT_SQL = f"""

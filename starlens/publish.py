@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from starlens.session import job_dir, new_run_id
 
 VERSIONS = "number long, folder string"
+SCHEMA = "starlens"  # holds the stored tables, apart from tables of others
 
 
 def _run_name() -> str:
@@ -51,6 +52,23 @@ def publish(spark: SparkSession, df: DataFrame, name: str, folder: str | None =
     return publish_view(spark, name, f"SELECT * FROM {files(target)}")
 
 
+def publish_table(spark: SparkSession, df: DataFrame, name: str, schema: str = SCHEMA) -> DataFrame:
+    """Store `df` as table `name` of `schema` and return the stored table.
+
+    The rows are written to a new folder first. A table of that name then gets this folder as its
+    location, so readers see the old rows or the new ones, and earlier files stay as they are."""
+    target = os.path.join(run_folder(spark, schema), name)
+    df.write.parquet(target)
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{job_dir(spark, schema)}'")
+    table = f"{schema}.{name}"
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{target}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=target, source="parquet", schema=df.schema)
+    return spark.table(table)
+
+
 def newest_version(spark: SparkSession, path: str) -> tuple[int, str] | None:
     """Number and folder of the newest whole version of the table kept under `path`."""
     try:

@@ -8,7 +8,7 @@ expressions, one line at a time, so files of any size parse in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlens.sources.schemas import PRODUCTS
@@ -83,20 +83,45 @@ def quarantined(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_number", "reason")
 
 
-def latest_versions(valid: DataFrame) -> DataFrame:
-    """For each product_key, the line of the latest delivery (greatest file name, then
-    greatest line number), even when it repeats older values."""
-    cols = [f.name for f in PRODUCTS.fields]
-    winner = F.max_by(F.struct(*cols), F.struct("file_name", "line_number"))
-    return valid.groupBy("product_key").agg(winner.alias("w")).select("w.*")
-
-
-def upsert_products(products: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Merge revised and new product rows into the dimension: a revised key's row is
-    replaced entirely (NULLs included), a new key is added, every other row is kept."""
-    cols = [f.name for f in PRODUCTS.fields]
-    kept = products.join(revisions.select("product_key"), "product_key", "left_anti")
-    return kept.select(*cols).unionByName(revisions.select(*cols))
+COLUMNS = [f.name for f in PRODUCTS.fields]
+SOURCE = ["epoch", "file_name", "line_number"]  # order of a product's states
+
+
+def new_states(stored: DataFrame, products: DataFrame, valid: DataFrame, run: int) -> DataFrame:
+    """States of products that `stored` (SOURCE and COLUMNS) does not hold yet.
+
+    A product's states are its row in the dimension and the valid delivered lines, each with the
+    file and line it came from. When the dimension's row has changed since the last run, it
+    starts a new epoch: it comes after all earlier states, and before the lines that are
+    delivered now. So do the lines of a file that is sent again with other contents. Other lines
+    join the current epoch, wherever their file belongs."""
+    row = F.struct(*COLUMNS)
+    last = stored.groupBy("product_key").agg(
+        F.max("epoch").alias("epoch"), F.max_by(F.when(F.col("file_name").isNull(), row), F.when(
+            F.col("file_name").isNull(), F.col("epoch"))).alias("known"))
+    lines, place = valid.dropDuplicates(["file_name", "line_number"]), ["file_name", "line_number"]
+    sent = stored.where("file_name IS NOT NULL").groupBy(*place).agg(F.max_by(row, "epoch").alias("sent"))
+    corrected = (lines.join(sent, place).where(~row.eqNullSafe(F.col("sent")))
+                 .select("product_key", F.lit(True).alias("corrected")).distinct())
+    now = products.select("product_key", row.alias("row")).join(last, "product_key", "full").join(corrected, "product_key", "left")
+    changed = F.col("row").isNotNull() & ~F.col("row").eqNullSafe(F.col("known"))
+    epochs = now.select("product_key", "row", changed.alias("changed"),
+                        F.when(changed | F.col("corrected"), F.lit(run)).otherwise(F.col("epoch")).alias("epoch"))
+    rows = epochs.where("changed").select("epoch", F.lit(None).cast("string").alias("file_name"),
+                                          F.lit(None).cast("long").alias("line_number"), "row.*")
+    lines = (lines.join(epochs.select("product_key", "epoch"), "product_key", "left")
+             .withColumn("epoch", F.coalesce("epoch", F.lit(run))).join(stored, ["product_key", *SOURCE], "left_anti"))
+    return rows.unionByName(lines.select(*SOURCE, *COLUMNS))
+
+
+def product_versions(states: DataFrame) -> DataFrame:
+    """The distinct states of each product in order: a state equal to the one before it is dropped,
+    a return to earlier values is a new version. Adds `version_number` (from 1) and `is_current`."""
+    row, product = F.struct(*COLUMNS), Window.partitionBy("product_key")
+    ordered = product.orderBy("epoch", F.col("file_name").asc_nulls_first(), "line_number")
+    kept = states.withColumn("__before", F.lag(row).over(ordered)).where(~row.eqNullSafe(F.col("__before")))
+    return (kept.withColumn("version_number", F.row_number().over(ordered))
+            .withColumn("is_current", F.col("version_number") == F.count("*").over(product)).drop("__before"))
 
 
 def read_product_csv(spark, path: str, mode: str = "FAILFAST") -> DataFrame:

@@ -46,9 +46,25 @@ PRODUCT_CSV_LINES = StructType([
     StructField("line_text", StringType()),
 ])
 
+CUSTOMER_SIGNUPS = StructType([
+    StructField("customer_key", LongType()),
+    StructField("signup_date", DateType()),
+])
+
+RETURNS = StructType([
+    StructField("return_key", LongType()),
+    StructField("order_number", StringType()),
+    StructField("product_key", LongType()),
+    StructField("return_date", DateType()),
+    StructField("quantity", LongType()),
+    StructField("refund_amount", MONEY),
+])
+
 TABLE_SCHEMAS = {
     "fact_sales": SALES,
     "dim_customers": CUSTOMERS,
     "dim_products": PRODUCTS,
     "product_csv_lines": PRODUCT_CSV_LINES,
+    "customer_signups": CUSTOMER_SIGNUPS,
+    "fact_returns": RETURNS,
 }

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("fact_sales", "dim_customers", "dim_products", "product_csv_lines")
+TABLES = ("fact_sales", "dim_customers", "dim_products", "product_csv_lines", "customer_signups", "fact_returns")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

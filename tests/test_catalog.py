@@ -83,7 +83,7 @@ def test_upsert_replaces_inserts_and_keeps(spark, delivery):
     assert first[14].product_id == 114 and first[14].category == "Gear"
     again = {r.product_key: r for r in catalog.product_catalog_upsert(spark, delivery).collect()}
     assert again == first
-    assert spark.table("dim_products").count() == 4
+    assert spark.table("starlens.dim_products").count() == 4
 
 
 def test_second_delivery_builds_on_the_first(spark, tmp_path):
@@ -104,6 +104,72 @@ def test_second_delivery_builds_on_the_first(spark, tmp_path):
         assert deliver(line.format(3, "Ball")) == {1: "Kite", 2: "Top", 3: "Ball"}
 
 
+class Catalogue:
+    """A product dimension and deliveries that change between runs. All rows are made up."""
+
+    def __init__(self, spark, folder):
+        self.spark, self.folder = spark, str(folder)
+
+    def deliver(self, products, lines):
+        from starlens.sources.schemas import PRODUCT_CSV_LINES, PRODUCTS
+        text = "{0},{0},N{0},{1},XX_YY,Toys,Kites,No,{2},n/a,05-05-2022"
+        rows = [(file, number, text.format(*values)) for file, number, *values in lines]
+        for name, schema, values in (("dim_products", PRODUCTS, [(key, key, f"N{key}", name) for key, name in products.items()]),
+                                     ("product_csv_lines", PRODUCT_CSV_LINES, rows)):
+            frame(self.spark, schema, values).write.mode("overwrite").parquet(os.path.join(self.folder, f"{name}.parquet"))
+
+    def names(self):
+        return {r.product_key: r.product_name for r in catalog.product_catalog_upsert(self.spark, self.folder).collect()}
+
+    def history(self, key):
+        rows = catalog.product_catalog_history(self.spark, self.folder).where(f"product_key = {key}").orderBy("version_number").collect()
+        assert [r.version_number for r in rows] == list(range(1, len(rows) + 1))
+        assert [r.is_current for r in rows] == [False] * (len(rows) - 1) + [True]
+        return [(r.file_name, r.line_number, r.product_name) for r in rows]
+
+
+@pytest.fixture()
+def catalogue(spark, tmp_path):
+    return Catalogue(spark, tmp_path)
+
+
+def test_row_changed_in_the_dimension_wins_over_earlier_deliveries(catalogue):
+    catalogue.deliver({1: "Kite", 2: "Top"}, [("a.csv", 2, 2, "Old Top", 3)])
+    assert catalogue.names() == {1: "Kite", 2: "Old Top"}
+    catalogue.deliver({1: "Kite", 2: "New Top"}, [("b.csv", 2, 5, "Ball", 3)])
+    for _ in range(2):
+        assert catalogue.names() == {1: "Kite", 2: "New Top", 5: "Ball"}
+    assert catalogue.history(2) == [(None, None, "Top"), ("a.csv", 2, "Old Top"), (None, None, "New Top")]
+
+
+def test_file_order_counts_whenever_files_arrive(catalogue):
+    catalogue.deliver({}, [("2024-02.csv", 2, 7, "February", 3)])
+    assert catalogue.names() == {7: "February"}
+    catalogue.deliver({}, [("2024-01.csv", 2, 7, "January", 3)])
+    assert catalogue.names() == {7: "February"}
+    assert catalogue.history(7) == [("2024-01.csv", 2, "January"), ("2024-02.csv", 2, "February")]
+
+
+def test_merged_table_replaces_a_table(spark, catalogue):
+    catalogue.deliver({1: "Kite"}, [])
+    catalogue.names()
+    catalogue.deliver({1: "Kite"}, [("a.csv", 2, 2, "Top", 3)])
+    assert catalogue.names() == {1: "Kite", 2: "Top"}
+    assert spark.catalog.getTable("starlens.dim_products").tableType == "EXTERNAL"
+    assert spark.table("starlens.dim_products").count() == 2
+
+
+def test_history_keeps_returns_to_old_values(catalogue):
+    lines = [("a.csv", 2, 1, "Kite", 3), ("a.csv", 3, 1, "Kite", 3), ("b.csv", 2, 1, "Kite", 4), ("c.csv", 2, 1, "Kite", 3)]
+    catalogue.deliver({}, lines)
+    first = catalogue.history(1)
+    assert first == [("a.csv", 2, "Kite"), ("b.csv", 2, "Kite"), ("c.csv", 2, "Kite")]
+    catalogue.deliver({}, [("d.csv", 2, 1, "Kite", 3), ("e.csv", 2, 1, "Dragon", 3)])
+    for _ in range(2):
+        assert catalogue.history(1) == first + [("e.csv", 2, "Dragon")]
+    assert catalogue.names() == {1: "Dragon"}
+
+
 def test_read_product_csv_file(spark, tmp_path):
     from starlens.sources.catalog import read_product_csv
     # A small catalogue file, made up for the test, with CRLF endings, an apostrophe, a
