@@ -4,6 +4,10 @@ Each stage takes the documents that the one before it kept, and all but the last
 columns of the documents table: texts of low quality go, one document of each group of near
 duplicates stays, documents with benchmark passages go, sources are mixed to their target
 weights, and the result is written as token files.
+
+Rows are kept or dropped one by one, whatever their ids: repeated and NULL ids never take an
+unrelated text with them. NULL and empty texts count as copies of each other, so one row of them
+stays. Empty tables pass through all stages.
 """
 
 from __future__ import annotations
@@ -19,6 +23,8 @@ from starlens.llm.simhash import simhash_components
 from starlens.llm.token_files import token_index
 from starlens.session import job_dir, new_run_id
 
+ROW = "__row_number"
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier, trained on the labelled ones, does not reject."""
@@ -26,15 +32,24 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return score_quality(docs, model).where(F.col("quality_score") >= KEEP_SCORE).select(*docs.columns)
 
 
+def with_row_numbers(docs: DataFrame) -> DataFrame:
+    """`docs` with a number for each row (column ROW). They are stored, so every later read sees the
+    same numbers."""
+    path = job_dir(docs.sparkSession, "numbered_rows", new_run_id())
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    extra = simhash_components(docs).where("id != component").select(F.col("id").alias("doc_id"))
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """The first row of each group of near duplicates."""
+    rows = with_row_numbers(docs)
+    extra = simhash_components(rows, id_col=ROW).where("id != component").select(F.col("id").alias(ROW))
+    return rows.join(extra, ROW, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without a passage of a benchmark item."""
-    return remove_contaminated(docs, table(spark, folder, "benchmark")).select(*docs.columns)
+    return remove_contaminated(with_row_numbers(docs), table(spark, folder, "benchmark"), id_col=ROW).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
