@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starlens.functions import exact_mean, round_half_up
 from starlens.operators.dimension import attach
-from starlens.operators.explore import age_range, as_rows, date_range, measures, members
+from starlens.operators.explore import age_range, as_rows, date_range, magnitude, measures, members
 from starlens.operators.profile import profile_columns, profile_tables, summarize_tables
 from starlens.operators.ranking import first_n, rank_n
 from starlens.plans.common import REPORT_DATE, months_sql, round_ratio_sql, star, years_sql
@@ -271,9 +271,8 @@ UNION ALL SELECT 'Total Nm.customers', CAST(count(DISTINCT customer_key) AS DECI
 
 def customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Customers per country, largest first."""
-    return (star(spark, folder).customers.groupBy("country")
-            .agg(F.count("customer_key").alias("total_customer"))
-            .orderBy(F.col("total_customer").desc()))
+    return magnitude(star(spark, folder).customers, ["country"], "total_customer",
+                     total_customer=F.count("customer_key"))
 
 
 CUSTOMERS_BY_COUNTRY_SQL = """
@@ -284,8 +283,7 @@ GROUP BY country ORDER BY total_customer DESC
 
 def customers_by_gender(spark: SparkSession, folder: str) -> DataFrame:
     """Customers per gender value."""
-    return (star(spark, folder).customers.groupBy("gender")
-            .agg(F.count("customer_key").alias("total_customers")))
+    return magnitude(star(spark, folder).customers, ["gender"], total_customers=F.count("customer_key"))
 
 
 CUSTOMERS_BY_GENDER_SQL = """
@@ -295,9 +293,8 @@ SELECT gender, CAST(count(customer_key) AS BIGINT) AS total_customers FROM dim_c
 
 def products_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Product rows per category, largest first."""
-    return (star(spark, folder).products.groupBy("category")
-            .agg(F.count("product_key").alias("total_products"))
-            .orderBy(F.col("total_products").desc()))
+    return magnitude(star(spark, folder).products, ["category"], "total_products",
+                     total_products=F.count("product_key"))
 
 
 PRODUCTS_BY_CATEGORY_SQL = """
@@ -308,9 +305,8 @@ GROUP BY category ORDER BY total_products DESC
 
 def avg_cost_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Mean product cost per category, highest first."""
-    return (star(spark, folder).products.groupBy("category")
-            .agg(exact_mean("cost").cast("double").alias("avg_costs"))
-            .orderBy(F.col("avg_costs").desc()))
+    return magnitude(star(spark, folder).products, ["category"], "avg_costs",
+                     avg_costs=exact_mean("cost").cast("double"))
 
 
 AVG_COST_BY_CATEGORY_SQL = """
@@ -332,9 +328,8 @@ def _sales_by_customer(sales: DataFrame, customers: DataFrame, attributes, measu
 def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per product category (unknown products in the NULL row), highest first."""
     s = star(spark, folder)
-    return (_sales_by_product(s.sales, s.products, ["category"])
-            .groupBy("category").agg(F.sum("v").cast(MONEY_TOTAL).alias("total_revenue"))
-            .orderBy(F.col("total_revenue").desc()))
+    return magnitude(_sales_by_product(s.sales, s.products, ["category"]), ["category"], "total_revenue",
+                     total_revenue=F.sum("v").cast(MONEY_TOTAL))
 
 
 REVENUE_BY_CATEGORY_SQL = """
@@ -347,10 +342,9 @@ GROUP BY p.category ORDER BY total_revenue DESC
 def revenue_by_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per customer with names (unknown customers in one NULL row), highest first."""
     s = star(spark, folder)
-    return (_sales_by_customer(s.sales, s.customers, ["first_name", "last_name"])
-            .groupBy("customer_key", "first_name", "last_name")
-            .agg(F.sum("v").cast(MONEY_TOTAL).alias("total_revenue"))
-            .orderBy(F.col("total_revenue").desc()))
+    names = ["first_name", "last_name"]
+    return magnitude(_sales_by_customer(s.sales, s.customers, names), ["customer_key", *names], "total_revenue",
+                     total_revenue=F.sum("v").cast(MONEY_TOTAL))
 
 
 REVENUE_BY_CUSTOMER_SQL = """
@@ -363,9 +357,8 @@ GROUP BY c.customer_key, c.first_name, c.last_name ORDER BY total_revenue DESC
 def items_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Units sold per customer country, highest first."""
     s = star(spark, folder)
-    return (_sales_by_customer(s.sales, s.customers, ["country"], "quantity")
-            .groupBy("country").agg(F.sum("v").cast("bigint").alias("total_sold_items"))
-            .orderBy(F.col("total_sold_items").desc()))
+    return magnitude(_sales_by_customer(s.sales, s.customers, ["country"], "quantity"), ["country"], "total_sold_items",
+                     total_sold_items=F.sum("v").cast("bigint"))
 
 
 ITEMS_BY_COUNTRY_SQL = """
