@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 from math import log2
 
 import pyarrow as pa
@@ -129,12 +131,16 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         found += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[1]) >= 8]
     found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    known = list(found)
+    # Up to each known secret, in order of their starts, the furthest end: one look tells whether a
+    # part overlaps any of them, however many a text has.
+    starts = sorted(s for _, s, _ in found)
+    ends = list(accumulate((e for _, _, e in sorted(found, key=lambda f: f[1])), max))
     for m in CANDIDATE.finditer(text):
         if not any(a.fullmatch(m[0]) for a in ALLOWED):
             for a, b in unknown_keys(m[0]):
                 a, b = a + m.start(), b + m.start()
-                if not any(s < b and a < e for _, s, e in known):
+                before = bisect_left(starts, b)
+                if not before or ends[before - 1] <= a:
                     found.append(("entropy", a, b))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
