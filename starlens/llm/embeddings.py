@@ -1,24 +1,23 @@
-"""Near-duplicate embeddings by random orders and NN-descent.
-
-Vectors are sorted by the signs of random projections, so that similar ones come to lie close
-together, and runs of the order are compared. The number of such orders follows from the number of
-vectors and the threshold: a pair just at the threshold meets in one of them with a chance of
-`MEETS`. Of every run enough pairs that reach the threshold are kept to join all that are linked in it.
-
-A dense group has more links than a neighbour list has places, and would fill whole runs and
-lists. So each group found is then thinned to a few representatives, and among those, and all vectors
-without a group, neighbours are searched by NN-descent: neighbours of a vector, and those that have it as
-a neighbour, are compared with each other, since neighbours of neighbours are likely to be
-neighbours. Links are counted within whole groups, which are compared in blocks, without listing
-them. An audit compares a fixed number of vectors with all others; as long as too many of their links join
-different groups, new random orders are searched.
+"""Near-duplicate embeddings by NN-descent.
+
+Every vector has a list of its nearest neighbours known so far. The lists start from a few random
+orders, in which similar vectors tend to lie close together. They are then refined: the neighbours of a
+vector, and those that have it as a neighbour, are compared with each other, since neighbours of
+neighbours are likely to be neighbours. This goes on until hardly any list changes. A list has twice as
+many places as it holds links, so it is enlarged when links fill it.
+
+A dense group has more links than any list should hold. So the groups that the first orders show are
+thinned to a few representatives before lists are made, and every comparison also keeps enough pairs to join
+all that it found to be linked. Links are counted within whole groups, which are compared in blocks,
+without listing them. An audit compares some vectors with all others; as long as too many of their links
+join different groups, the search goes on from new orders.
 """
 
 from __future__ import annotations
 
+import logging
 import sys
 from collections.abc import Iterator
-from math import acos, ceil, log, log2, pi
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +28,21 @@ from starlens.llm.common import table
 from starlens.llm.components import connected_components
 from starlens.session import pin
 
+log = logging.getLogger(__name__)
+
 THRESHOLD = 0.95
 NEIGHBOURS = 8
+MOST_NEIGHBOURS = 64  # more links than this are left to the groups
+SETTLED = 0.005  # share of new entries at which lists count as settled
+MAX_TURNS = 15
+ORDERS = 4
 REPRESENTATIVES = 4
 LEAF = 256
 SIGNS = 62
-MEETS = 0.99
 BLOCK = 1024
 AUDITED = 2048
+AUDITS = 8
+LEAST_LINKED = 30  # vectors with links that an audit needs to judge recall
 LEAST_RECALL = 0.98
 MAX_ATTEMPTS = 8
 SLACK = 0.002  # searches use half precision, which is off by less; links are checked exactly
@@ -74,18 +80,11 @@ def distinct_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> tuple[
     return rows, pin(nodes.select("node", "copies", "unit").mapInArrow(halve, "node long, copies long, unit binary, half binary"))
 
 
-def orders_needed(vectors: int, threshold: float, leaf: int = LEAF, meets: float = MEETS) -> int:
-    """Number of random orders in which a pair with a cosine of `threshold` is in one run of `leaf`
-    vectors at least once, with a chance of `meets`. Two vectors are in one run if they agree in
-    about as many signs as it takes to cut all vectors into runs."""
-    same_sign = 1 - acos(max(-1.0, min(threshold, 1.0))) / pi
-    chance = same_sign ** (1 + log2(max(vectors / leaf, 1)))
-    return 1 if chance >= meets else ceil(log(1 - meets) / log(1 - chance))
-
-
 def joining_pairs(near: np.ndarray, threshold: float) -> np.ndarray:
     """Positions (i, j) of pairs that join everything that pairs with a cosine of `threshold` join.
     Pairs too close to the threshold to be sure of are all given, unless others join them."""
+    if near.max() < threshold - SLACK:
+        return np.empty((0, 2), int)
     sure = near >= threshold + SLACK
     label, left, pairs = np.arange(len(near)), sure.any(1), []
     for top in np.flatnonzero(left).tolist():
@@ -144,7 +143,7 @@ def _compared(rows: pa.Table, cuts: list[int], most: int, threshold: float) -> I
 PAIRS = "a long, b long, cosine float, joins boolean"
 
 
-def first_neighbours(nodes: DataFrame, threshold: float, orders: int, leaf: int = LEAF, most: int = 3, seed: int = 0) -> DataFrame:
+def first_neighbours(nodes: DataFrame, threshold: float, orders: int = ORDERS, leaf: int = LEAF, most: int = 3, seed: int = 0) -> DataFrame:
     """Pairs (a, b, cosine, joins) of vectors that lie close to each other in one of the random
     `orders`: the nearest of each vector, and with `joins` those that join the linked ones."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,24 +169,47 @@ def _by_width(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
         yield int(width), batch.filter(pa.array(widths == width))
 
 
-def _best(neighbours: DataFrame, most: int) -> DataFrame:
-    order = Window.partitionBy("a").orderBy(F.col("cosine").desc(), "b")
-    once = neighbours.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
-    return once.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).drop("place")
+def neighbour_lists(pairs: DataFrame, threshold: float, least: int = NEIGHBOURS, most: int = MOST_NEIGHBOURS) -> DataFrame:
+    """The nearest of all `pairs` (a, b, cosine, fresh) for each a. A list has `least` places, or twice as
+    many as `a` has links if that is more, up to `most`."""
+    once = pairs.groupBy("a", "b").agg(F.max("cosine").alias("cosine"), F.min("fresh").alias("fresh"))
+    own = Window.partitionBy("a")
+    links = F.count_if(F.col("cosine") >= threshold - SLACK).over(own)
+    places = F.least(F.greatest(2 * links, F.lit(least)), F.lit(most))
+    ranked = once.withColumn("places", places).withColumn("place", F.row_number().over(own.orderBy(F.col("cosine").desc(), "b")))
+    return ranked.where("place <= places").drop("place", "places")
 
 
-def descend(neighbours: DataFrame, nodes: DataFrame, threshold: float, turn: int = 0) -> DataFrame:
-    """Pairs as of `first_neighbours` from comparing the neighbours of each vector, and as many of
-    those that list it, with each other. Which of the latter take part changes with `turn`."""
+def compare_neighbours(lists: DataFrame, nodes: DataFrame, threshold: float, turn: int = 0) -> DataFrame:
+    """Pairs as of `first_neighbours` from comparing the neighbours of each vector, and some of those
+    that list it, with each other. Which of the latter take part changes with `turn`. Vectors around
+    which no entry is fresh are passed over."""
     chance = Window.partitionBy("b").orderBy(F.xxhash64(F.lit(turn), "a"))
-    listing = neighbours.withColumn("place", F.row_number().over(chance)).where(F.col("place") <= NEIGHBOURS)
-    members = (neighbours.select(F.col("a").alias("group"), F.col("b").alias("node"))
-               .unionByName(listing.select(F.col("b").alias("group"), F.col("a").alias("node")))
-               .unionByName(nodes.select(F.col("node").alias("group"), "node")).distinct())
+    listing = lists.withColumn("place", F.row_number().over(chance)).where(F.col("place") <= NEIGHBOURS)
+    members = (lists.select(F.col("a").alias("group"), F.col("b").alias("node"), "fresh")
+               .unionByName(listing.select(F.col("b").alias("group"), F.col("a").alias("node"), "fresh"))
+               .unionByName(nodes.select(F.col("node").alias("group"), "node", F.lit(False).alias("fresh"))))
+    members = members.repartition("group").groupBy("group", "node").agg(F.max("fresh").alias("fresh"))
+    members = members.withColumn("fresh", F.max("fresh").over(Window.partitionBy("group"))).where("fresh")
     rows = members.join(nodes.select("node", "half"), "node").select("group", "node", "half")
     return pin(rows.repartition("group").sortWithinPartitions("group").mapInArrow(_compare_groups(3, threshold), PAIRS))
 
 
+def descend(pairs: DataFrame, nodes: DataFrame, threshold: float, max_turns: int = MAX_TURNS) -> DataFrame:
+    """NN-descent: refine the neighbour lists that `pairs` give until they settle. Returns all pairs
+    found on the way that join linked vectors."""
+    joining = pairs.where("joins")
+    lists = pin(neighbour_lists(pairs.select("a", "b", "cosine", F.lit(True).alias("fresh")), threshold))
+    for turn in range(max_turns):
+        found = compare_neighbours(lists, nodes, threshold, turn)
+        joining = joining.unionByName(found.where("joins"))
+        known = lists.withColumn("fresh", F.lit(False))
+        lists = pin(neighbour_lists(known.unionByName(found.select("a", "b", "cosine", F.lit(True).alias("fresh"))), threshold))
+        if (lists.agg(F.avg(F.col("fresh").cast("int"))).first()[0] or 0) < SETTLED:
+            break
+    return joining
+
+
 def exact_links(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     """The joining pairs (a, b) whose cosine in double precision reaches the threshold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,35 +235,47 @@ def representatives(nodes: DataFrame, groups: DataFrame, turn: int) -> DataFrame
 def linked_groups(nodes: DataFrame, threshold: float) -> DataFrame:
     """`node` and `component` of all vectors with links; see the module's description. Fails if the
     audit still misses too many links after `MAX_ATTEMPTS` searches."""
-    orders = orders_needed(nodes.count(), threshold)
     groups = nodes.select("node", F.col("node").alias("component")).limit(0)
 
-    def joined(*found: DataFrame) -> DataFrame:
+    def joined(pairs: DataFrame) -> DataFrame:
         links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        for pairs in found:
-            links = links.unionByName(exact_links(pairs, nodes, threshold))
-        return connected_components(links, "a", "b")
+        return connected_components(links.unionByName(exact_links(pairs, nodes, threshold)), "a", "b")
 
     for attempt in range(MAX_ATTEMPTS):
-        groups = joined(first_neighbours(nodes, threshold, orders, seed=2 * attempt))
+        groups = joined(first_neighbours(nodes, threshold, seed=2 * attempt))
         few = representatives(nodes, groups, attempt)
-        near = first_neighbours(few, threshold, orders, seed=2 * attempt + 1)
-        groups = joined(near, descend(pin(_best(near, NEIGHBOURS)), few, threshold, attempt))
+        groups = joined(descend(first_neighbours(few, threshold, seed=2 * attempt + 1), few, threshold))
         recall = audit(nodes, groups, threshold)
-        if recall >= LEAST_RECALL:
+        if recall is None or recall >= LEAST_RECALL:
             return groups
     raise RuntimeError(f"only {recall:.1%} of the links of audited vectors were found in {MAX_ATTEMPTS} searches")
 
 
-def audit(nodes: DataFrame, groups: DataFrame, threshold: float, audited: int = AUDITED) -> float:
+def audit(nodes: DataFrame, groups: DataFrame, threshold: float, audited: int = AUDITED, audits: int = AUDITS) -> float | None:
     """Share of links found, averaged over vectors, so that large groups don't hide missed pairs.
-    `audited` vectors, chosen by a hash, are compared with all, and a link counts as found if both
-    ends are in one group. 1 if they have no links."""
+
+    `audited` vectors, chosen by a hash, are compared with all, and a link counts as found if both ends
+    are in one group. Where links are rare, further vectors are drawn, up to `audits` times as many. If
+    still too few of them have links, the result is None and a warning is logged, unless all vectors were
+    compared."""
     labelled = nodes.join(groups, "node", "left").select("node", "unit", F.coalesce("component", "node").alias("component"))
     labelled = pin(labelled)
-    sample = labelled.orderBy(F.xxhash64("node"), "node").limit(audited).toArrow()
-    if not sample.num_rows:
-        return 1.0
+    everything = labelled.count() <= audited
+    linked, found = 0, 0.0
+    for turn in range(1 if everything else audits):
+        more, share = _audited(labelled, threshold, audited, turn)
+        linked, found = linked + more, found + share
+        if linked >= LEAST_LINKED:
+            break
+    if linked >= LEAST_LINKED or everything:
+        return found / linked if linked else 1.0
+    log.warning("recall could not be measured: only %d of %d audited vectors have links", linked, audits * audited)
+    return None
+
+
+def _audited(labelled: DataFrame, threshold: float, audited: int, turn: int) -> tuple[int, float]:
+    """How many of the vectors drawn in this `turn` have links, and the sum of the shares found."""
+    sample = labelled.orderBy(F.xxhash64(F.lit(turn), "node"), "node").limit(audited).toArrow()
     by_width = {w: (r["node"].to_numpy(), r["component"].to_numpy(), _matrix(r["unit"], "<f8"))
                 for w in {len(u) for u in sample["unit"].to_pylist()}
                 for r in [sample.filter(pa.array([len(u) == w for u in sample["unit"].to_pylist()]))]}
@@ -260,8 +294,8 @@ def audit(nodes: DataFrame, groups: DataFrame, threshold: float, audited: int =
             yield pa.record_batch({"node": by_width[width][0], "links": links, "found": found})
 
     counted = labelled.mapInArrow(run, "node long, links long, found long").groupBy("node").agg(F.sum("links").alias("links"), F.sum("found").alias("found"))
-    recall = counted.where("links > 0").agg(F.avg(F.col("found") / F.col("links"))).first()[0]
-    return 1.0 if recall is None else recall
+    linked, found = counted.where("links > 0").agg(F.count("*"), F.sum(F.col("found") / F.col("links"))).first()
+    return linked, found or 0.0
 
 
 def count_links(nodes: DataFrame, groups: DataFrame, threshold: float, block: int = BLOCK) -> DataFrame:
@@ -309,7 +343,8 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
 
     Vectors that are NULL, empty, zero or have NULL or non-finite components link with nothing, nor
     do vectors of different lengths. Equal vectors are one while neighbours are searched and
-    count as links of each other. Rows with a NULL id are left out."""
+    count as links of each other, also under a repeated id. Rows with a NULL id are left out, and an
+    empty table gives an empty result."""
     rows, nodes = distinct_vectors(vectors, id_col, vector_col)
     groups = linked_groups(nodes, threshold)
     labelled = nodes.select("node", "copies", "unit").join(groups, "node", "left").join(count_links(nodes, groups, threshold), "node", "left")

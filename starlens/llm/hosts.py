@@ -25,6 +25,11 @@ RULES = (
     ("com", "/fr/", "allow"),
     ("com", "/de/", "block"),
 )
+#: Suffixes of more than one label under which names are registered. Pass a longer list for a crawl
+#: of more countries.
+SUFFIXES = ("ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "net.au", "org.au", "co.nz", "co.jp", "ne.jp", "or.jp",
+            "co.kr", "com.cn", "com.tw", "com.hk", "com.sg", "co.in", "co.id", "co.il", "co.za", "com.tr", "com.br",
+            "com.ar", "com.mx", "com.pl", "com.ua")
 MAX_BAD = 0.3
 BOUND = 1.645  # standard deviations: one-sided, 95 %
 
@@ -72,34 +77,47 @@ def _shrunk(rows: DataFrame) -> DataFrame:
             .withColumn("lowest", F.col("rate") - BOUND * deviation))
 
 
-def _with_levels(hosts: DataFrame) -> DataFrame:
-    """Add the registered domain (the last two labels of a host) and the suffix (the last one)."""
-    return hosts.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1))
+def with_levels(hosts: DataFrame, suffixes=SUFFIXES) -> DataFrame:
+    """Add the `suffix` of each `host`, which is its last label or the longest of `suffixes` that it
+    ends with, and its registered `domain`, which has one label more.
 
+    User names, ports and a final dot don't count. An IP address is a domain of its own, and all addresses
+    share the suffix `*`."""
+    name = F.regexp_replace(F.regexp_replace("host", "^.*@", ""), r"\.?(:[0-9]*)?$", "")
+    suffix, domain = F.substring_index(name, ".", -1), F.substring_index(name, ".", -2)
+    for labels in sorted({s.count(".") + 1 for s in suffixes} - {1}):
+        end = F.substring_index(name, ".", -labels)
+        known = end.isin([s for s in suffixes if s.count(".") + 1 == labels])
+        suffix = F.when(known, end).otherwise(suffix)
+        domain = F.when(known, F.substring_index(name, ".", -labels - 1)).otherwise(domain)
+    address = name.rlike(r"^([0-9]+(\.[0-9]+){3}|\[.*\])$")
+    return hosts.withColumn("domain", F.when(address, name).otherwise(domain)).withColumn(
+        "suffix", F.when(address, F.lit("*")).otherwise(suffix))
 
-def host_reputation(outcomes: DataFrame, wanted: DataFrame) -> DataFrame:
+
+def host_reputation(outcomes: DataFrame, wanted: DataFrame, suffixes=SUFFIXES) -> DataFrame:
     """`host`, `rate` (expected share of bad pages) and `lowest` (its lower bound) of each different
     host of `wanted`, from `outcomes` (host, bad); rows with a NULL in either are left out. Both
     come from the nearest of host, registered domain and suffix that has outcomes, and are NULL if
     none has."""
     hosts = outcomes.where("host IS NOT NULL AND bad IS NOT NULL").groupBy("host").agg(
         F.count("*").alias("n"), F.sum(F.col("bad").cast("long")).alias("bad"))
-    hosts = pin(_with_levels(hosts))
+    hosts = pin(with_levels(hosts, suffixes))
     total = hosts.agg((F.sum("bad") + 1) / (F.sum("n") + 2)).scalar()
     sums = (F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-    suffixes = pin(_shrunk(hosts.groupBy("suffix").agg(*sums).withColumn("mean", total)).select("suffix", "rate", "lowest"))
-    domains = hosts.groupBy("domain", "suffix").agg(*sums).join(suffixes.select("suffix", F.col("rate").alias("mean")), "suffix")
+    by_suffix = pin(_shrunk(hosts.groupBy("suffix").agg(*sums).withColumn("mean", total)).select("suffix", "rate", "lowest"))
+    domains = hosts.groupBy("domain", "suffix").agg(*sums).join(by_suffix.select("suffix", F.col("rate").alias("mean")), "suffix")
     domains = pin(_shrunk(domains).select("domain", "rate", "lowest"))
     own = _shrunk(hosts.join(domains.select("domain", F.col("rate").alias("mean")), "domain"))
-    found = _with_levels(wanted.select("host").distinct())
-    for level, known in (("host", own), ("domain", domains), ("suffix", suffixes)):
+    found = with_levels(wanted.select("host").distinct(), suffixes)
+    for level, known in (("host", own), ("domain", domains), ("suffix", by_suffix)):
         found = found.join(known.select(level, F.struct("rate", "lowest").alias(f"by_{level}")), level, "left")
     nearest = F.coalesce("by_host", "by_domain", "by_suffix")
     return found.select("host", nearest["rate"].alias("rate"), nearest["lowest"].alias("lowest"))
 
 
 def judge_pages(pages: DataFrame, outcomes: DataFrame, url_col: str = "url", id_col: str = "page_id",
-                rules=RULES, max_bad: float = MAX_BAD) -> DataFrame:
+                rules=RULES, max_bad: float = MAX_BAD, suffixes=SUFFIXES) -> DataFrame:
     """`id`, `host`, `path`, `rule`, `verdict` and `bad_rate` of every row of `pages`.
 
     The rule's verdict stands; without a rule the host's reputation decides. Hosts without a known
@@ -107,7 +125,7 @@ def judge_pages(pages: DataFrame, outcomes: DataFrame, url_col: str = "url", id_
     rows = pages.select(F.col(id_col).alias("id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     own = F.when(F.col("lowest") > max_bad, "block").otherwise("allow")
-    return rows.join(host_reputation(outcomes, rows), "host", "left").select(
+    return rows.join(host_reputation(outcomes, rows, suffixes), "host", "left").select(
         "id", "host", "path", rule.alias("rule"), F.coalesce(verdict, own).alias("verdict"), F.col("rate").alias("bad_rate"))
 
 

@@ -3,8 +3,9 @@
 The mix has as many words as all documents together. Each source is due a share by its weight,
 but at most `MAX_REPEATS` times what it has; what it cannot fill is shared out again by weight
 among the others. The mix is then dealt out in blocks of equal numbers of words: sources get
-blocks by highest quotients (words due over 1, 3, 5, ...), and each source's blocks go to its
-shards in the same way, by the shards' sizes. So every shard has a whole number of blocks to
+blocks by highest quotients (words due over 1, 3, 5, ...), and each source's blocks go in the same
+way, by size, first to groups of shards and then to the shards of each group, so that no task ranks
+all shards of a large source. So every shard has a whole number of blocks to
 deliver, and sources and shards can work on their own.
 
 In a shard the documents lie in an order drawn by a seeded hash. A shard delivers all its words
@@ -23,6 +24,7 @@ from starlens.session import pin
 
 BLOCK_WORDS = 32
 SHARD_WORDS = 1 << 18
+GROUP_SHARDS = 4096
 MAX_REPEATS = 3
 WEIGHTS = (1.0, 2.0, 3.0)
 SEED = 11
@@ -84,7 +86,7 @@ def apportion(parties: DataFrame, votes: str, seats: str, within: list[str], key
 
 def mix_plan(docs: DataFrame, source_col: str = "source", text_col: str = "text", id_col: str = "doc_id",
              weights=WEIGHTS, max_repeats: int = MAX_REPEATS, block_words: int = BLOCK_WORDS,
-             shard_words: int = SHARD_WORDS, seed: int = SEED) -> DataFrame:
+             shard_words: int = SHARD_WORDS, group_shards: int = GROUP_SHARDS, seed: int = SEED) -> DataFrame:
     """Each row of `docs` as `id`, `source`, `text` and `row` (all its columns), with what the mix
     takes of it:
 
@@ -109,7 +111,12 @@ def mix_plan(docs: DataFrame, source_col: str = "source", text_col: str = "text"
     shards = F.ceil(F.greatest(F.col("source_size"), F.lit(1)) / shard_words)
     placed = rows.join(targets, "key").withColumn("shard", F.pmod(F.xxhash64(order), shards))
     cells = placed.groupBy("key", "shard", "source_blocks").agg(F.sum("size").alias("shard_size"))
-    cells = apportion(cells, "shard_size", "source_blocks", ["key"], ["shard"], "blocks")
+    # One row per shard, read once for the groups and once for the shards.
+    cells = pin(cells.withColumn("group", F.floor(F.col("shard") / group_shards)))
+    groups = cells.groupBy("key", "group", "source_blocks").agg(F.sum("shard_size").alias("group_size"))
+    groups = apportion(groups, "group_size", "source_blocks", ["key"], ["group"], "group_blocks")
+    cells = cells.join(groups.select("key", "group", "group_blocks"), ["key", "group"])
+    cells = apportion(cells, "shard_size", "group_blocks", ["key", "group"], ["shard"], "blocks")
     quota = F.least(F.col("blocks") * block_words, F.col("shard_size") * max_repeats)
     cells = cells.select("key", "shard", "shard_size", quota.alias("quota"))
 
