@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from starlens.plans import (advanced, baskets, catalog, customers, exploration, extended, runs, series, warehouse)
+from starlens.plans import (advanced, baskets, catalog, customers, exploration, extended, margins, runs, series, warehouse)
 from starlens.streaming import jobs
 
-MODULES = (exploration, advanced, extended, catalog, runs, jobs, warehouse, baskets, series, customers)
+MODULES = (exploration, advanced, extended, catalog, runs, jobs, warehouse, baskets, series, customers, margins)
 
 
 def with_sql():
