@@ -8,11 +8,44 @@ report is reproducible for any reporting day.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.functions import completed_months
 from starlens.operators.dimension import attach, known_key
+from starlens.operators.partitions import task_count
+
+
+# Measures of order lines: how they are merged, and of what.
+_LIFE = {"sales": ("sum", "sales_amount"), "quantity": ("sum", "quantity"),
+         "first_date": ("min", "order_date"), "last_date": ("max", "order_date")}
+_UNIT_PRICE = "CASE WHEN quantity <> 0 THEN CAST(try_divide(sales_amount, quantity) AS DECIMAL(30,12)) END"
+_UNITS = {"unit_sum": ("sum", _UNIT_PRICE), "unit_count": ("sum", f"CAST({_UNIT_PRICE} IS NOT NULL AS INT)")}
+
+
+def per_key_query(lines: str, dimension: str, key: str, value: str, tasks: int | None = None,
+                  measures: Mapping[str, tuple[str, str]] | None = None) -> str:
+    """SQL for the dated `lines` per dimension-side `key`: the number of distinct `value`s as
+    `different`, and `measures`. Keys without a dimension row form one group, the NULL key.
+
+    Lines are dealt by key and value over `tasks` partitions and reduced to one row per pair, so
+    a busy key is shared among tasks. Pairs of known keys are then only counted; those of unknown
+    keys are compared once more, since several keys may hold the same value.
+    """
+    measures = measures or {}
+    inner = "".join(f", {how}({of}) AS {name}" for name, (how, of) in measures.items())
+    outer = "".join(f", {how}(g.{name}) AS {name}" for name, (how, _) in measures.items())
+    dealt = ", ".join([*([str(tasks)] if tasks else []), key, value])
+    return f"""
+  SELECT k.{key}, count(IF(k.{key} IS NULL, NULL, g.{value}))
+         + count(DISTINCT IF(k.{key} IS NULL, g.{value}, NULL)) AS different{outer}
+  FROM (SELECT {key}, {value}{inner}
+        FROM (SELECT /*+ REPARTITION({dealt}) */ * FROM {lines} WHERE order_date IS NOT NULL)
+        GROUP BY {key}, {value}) g
+       LEFT JOIN (SELECT DISTINCT {key} FROM {dimension}) k ON g.{key} = k.{key}
+  GROUP BY k.{key}"""
 
 
 def customer_lifetime(sales: DataFrame, customers: DataFrame, attributes=()) -> DataFrame:
@@ -114,34 +147,25 @@ def customer_breadth(sales: DataFrame, customers: DataFrame) -> DataFrame:
         completed_months("first_order_date", "last_order_date").alias("lifespan"))
 
 
-def product_report_query(sales: str, products: str, as_of, high=50000, mid=10000) -> str:
+def product_report_query(sales: str, products: str, as_of, high=50000, mid=10000, tasks: int | None = None) -> str:
     """The product report as SQL over two tables, so that it can be published as a view.
 
-    Measures are taken per dimension-side key first (unknown keys merge into the NULL key),
-    so that the distinct counts expand only narrow rows; one row per key then takes the
-    attributes. A key held by several dimension rows gets one row per attribute variant,
-    and identical repeated rows count the key's lines once per copy.
+    Measures are taken per dimension-side key first (unknown keys merge into the NULL key), orders
+    and buyers apart; one row per key then takes the attributes. A key held by several dimension
+    rows gets one row per attribute variant, and identical repeated rows count the key's lines once
+    per copy. `tasks` is the same as in `customer_report_query`.
     """
     return f"""
-WITH lines AS (
-  SELECT k.product_key, f.order_number, f.customer_key, f.order_date, f.sales_amount, f.quantity,
-         CASE WHEN f.quantity <> 0
-              THEN CAST(try_divide(f.sales_amount, f.quantity) AS DECIMAL(30,12)) END AS unit_price
-  FROM {sales} f LEFT JOIN (SELECT DISTINCT product_key FROM {products}) k ON f.product_key = k.product_key
-  WHERE f.order_date IS NOT NULL),
-keys AS (
-  SELECT product_key, min(order_date) AS first_date, max(order_date) AS last_date,
-         count(DISTINCT order_number) AS orders, count(DISTINCT customer_key) AS customers,
-         sum(sales_amount) AS sales, sum(quantity) AS quantity,
-         sum(unit_price) AS unit_sum, count(unit_price) AS unit_count
-  FROM lines GROUP BY product_key),
+WITH keys AS ({per_key_query(sales, products, "product_key", "order_number", tasks, _LIFE | _UNITS)}),
+buyers AS ({per_key_query(sales, products, "product_key", "customer_key", tasks)}),
 life AS (
   SELECT p.product_key, p.product_name, p.category, p.subcategory, p.cost,
          max(k.last_date) AS last_sale_date, {_since("min(k.first_date)", "max(k.last_date)", 32)} AS lifespan,
-         max(k.orders) AS total_orders, CAST(sum(k.sales) AS DECIMAL(28,2)) AS total_sales,
-         sum(k.quantity) AS total_quantity, max(k.customers) AS total_customers,
+         max(k.different) AS total_orders, CAST(sum(k.sales) AS DECIMAL(28,2)) AS total_sales,
+         sum(k.quantity) AS total_quantity, max(b.different) AS total_customers,
          try_divide(sum(k.unit_sum), CAST(sum(k.unit_count) AS DECIMAL(20,0))) AS unit_price
-  FROM keys k LEFT JOIN {products} p ON k.product_key = p.product_key
+  FROM keys k JOIN buyers b ON k.product_key <=> b.product_key
+       LEFT JOIN {products} p ON k.product_key = p.product_key
   GROUP BY p.product_key, p.product_name, p.category, p.subcategory, p.cost)
 SELECT product_key, product_name, category, subcategory, cost, last_sale_date,
        {_since("last_sale_date", f"DATE '{as_of}'", 32)} AS recency_in_months,
@@ -159,5 +183,5 @@ FROM life"""
 def product_report(sales: DataFrame, products: DataFrame, as_of, high=50000, mid=10000) -> DataFrame:
     """One row per sold product version with recency, segment, lifespan, orders, sales,
     quantity, buyers and average revenues. Undated lines are left out."""
-    query = product_report_query("{sales}", "{products}", as_of, high, mid)
+    query = product_report_query("{sales}", "{products}", as_of, high, mid, task_count(sales))
     return sales.sparkSession.sql(query, sales=sales, products=products)
