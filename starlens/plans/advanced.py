@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starlens.functions import exact_mean, month_label, month_start, round_half_up
 from starlens.functions import completed_months
 from starlens.operators.dimension import attach
+from starlens.operators.partitions import task_count
 from starlens.operators.reports import (customer_breadth, customer_report_query, product_report,
                                        product_report_query)
 from starlens.operators.segments import cost_band, customer_segment, segment
@@ -462,7 +463,8 @@ def report_products_view(spark: SparkSession, folder: str, as_of: str = REPORT_D
     """The product report published as `report_products`; reading the name always
     evaluates the report over the current order lines and products."""
     return publish_view(spark, "report_products", product_report_query(
-        files(table_path(folder, "fact_sales")), files(table_path(folder, "dim_products")), as_of))
+        files(table_path(folder, "fact_sales")), files(table_path(folder, "dim_products")), as_of,
+        tasks=task_count(star(spark, folder).sales)))
 
 
 REPORT_PRODUCTS_VIEW_SQL = REPORT_PRODUCTS_SQL

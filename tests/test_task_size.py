@@ -17,6 +17,7 @@ def snapshot_source(spark, folder):
 
 GROUPED = {
     "report_products": advanced.report_products,
+    "report_products_view": advanced.ADVANCED["report_products"],
 }
 
 
