@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starlens.functions import completed_months, month_start
 from starlens.operators.dimension import attach
+from starlens.operators.partitions import task_count
 from starlens.plans.common import REPORT_DATE, months_sql, star
 from starlens.publish import publish_table
 from starlens.sources import read_table
@@ -110,11 +111,14 @@ def country_order_value_test(spark: SparkSession, folder: str, critical: float =
     """Welch's t-test of each country's order values against those of all other countries.
 
     Each country keeps the number, the sum and the sum of squares of its order values, exact in
-    decimals. The other countries' are the total less its own, so no order is read twice."""
+    decimals. The other countries' are the total less its own, so no order is read twice. Orders
+    are dealt over as many tasks as there is need for, since each takes a place in memory."""
     s = star(spark, folder)
-    per_key = s.sales.groupBy("customer_key", "order_number").agg(F.sum("sales_amount").alias("v"))
-    orders = attach(per_key, s.customers, "customer_key", ["country"]).groupBy("country", "order_number").agg(
-        F.sum("v").cast("decimal(18,2)").alias("v"))
+    tasks = task_count(s.sales)
+    per_key = s.sales.repartition(tasks, "customer_key", "order_number").groupBy("customer_key", "order_number").agg(
+        F.sum("sales_amount").alias("v"))
+    named = attach(per_key, s.customers, "customer_key", ["country"]).repartition(tasks, "country", "order_number")
+    orders = named.groupBy("country", "order_number").agg(F.sum("v").cast("decimal(18,2)").alias("v"))
     value = F.col("v")
     own = orders.groupBy("country").agg(F.count("*").alias("n1"), F.sum(value).cast("decimal(28,2)").alias("s1"),
                                         F.sum((value * value).cast("decimal(36,4)")).cast("decimal(38,4)").alias("q1"))
