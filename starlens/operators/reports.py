@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.functions import completed_months
-from starlens.operators.dimension import attach, known_key
+from starlens.operators.dimension import attach
 from starlens.operators.partitions import task_count
 
 
@@ -49,23 +49,20 @@ def per_key_query(lines: str, dimension: str, key: str, value: str, tasks: int |
 
 
 def customer_lifetime(sales: DataFrame, customers: DataFrame, attributes=()) -> DataFrame:
-    """Lifetime measures per customer-side key of the given order lines.
+    """Lifetime measures of the dated order lines per customer-side key and `attributes`.
 
-    Lines are first reduced to one row per (customer, order), which collapses a hot
-    account's lines before the join; the join then attaches the dimension-side key and
-    `attributes`. Columns: customer_key, attributes, total_orders, total_sales,
-    total_quantity, first_order_date, last_order_date, lifespan.
+    Columns: customer_key, attributes, total_orders, total_sales, total_quantity,
+    first_order_date, last_order_date, lifespan.
     """
-    per_order = sales.groupBy("customer_key", "order_number").agg(
-        F.sum("sales_amount").alias("s"), F.sum("quantity").alias("q"),
-        F.min("order_date").alias("d0"), F.max("order_date").alias("d1"))
-    joined = attach(per_order, customers, "customer_key", attributes)
-    return (joined.groupBy("customer_key", *attributes).agg(
-        F.count_distinct("order_number").alias("total_orders"),
-        F.sum("s").cast("decimal(28,2)").alias("total_sales"),
-        F.sum("q").alias("total_quantity"),
-        F.min("d0").alias("first_order_date"),
-        F.max("d1").alias("last_order_date"))
+    per_key = sales.sparkSession.sql(
+        per_key_query("{sales}", "{customers}", "customer_key", "order_number", task_count(sales), _LIFE),
+        sales=sales, customers=customers)
+    return (attach(per_key, customers, "customer_key", attributes).groupBy("customer_key", *attributes).agg(
+        F.max("different").alias("total_orders"),
+        F.sum("sales").cast("decimal(28,2)").alias("total_sales"),
+        F.sum("quantity").alias("total_quantity"),
+        F.min("first_date").alias("first_order_date"),
+        F.max("last_date").alias("last_order_date"))
         .withColumn("lifespan", completed_months("first_order_date", "last_order_date")))
 
 
@@ -119,32 +116,15 @@ def customer_report(sales: DataFrame, customers: DataFrame, as_of,
 
 def customer_breadth(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """The customer report's lifetime measures plus distinct products bought per buyer."""
-    dated = sales.where(F.col("order_date").isNotNull())
-    lines = dated.select("customer_key", "order_number", "product_key", "sales_amount", "quantity",
-                         "order_date")
-    # As in the product report: distinct counts per dimension-side key on narrow rows,
-    # then the name columns on one row per key.
-    keys = customers.select("customer_key").distinct()
-    per_key = known_key(lines, keys, "customer_key").groupBy("customer_key").agg(
-        F.count_distinct("order_number").alias("total_orders"),
-        F.sum("sales_amount").alias("total_sales"),
-        F.sum("quantity").alias("total_quantity"),
-        F.count_distinct("product_key").alias("total_products"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"))
+    products = sales.sparkSession.sql(
+        per_key_query("{sales}", "{customers}", "customer_key", "product_key", task_count(sales)),
+        sales=sales, customers=customers).select(F.col("customer_key").alias("buyer"), F.col("different").alias("total_products"))
     names = ("customer_number", "first_name", "last_name")
-    out = attach(per_key, customers, "customer_key", names).groupBy("customer_key", *names).agg(
-        F.max("total_orders").alias("total_orders"),
-        F.sum("total_sales").cast("decimal(28,2)").alias("total_sales"),
-        F.sum("total_quantity").alias("total_quantity"),
-        F.max("total_products").alias("total_products"),
-        F.min("first_order_date").alias("first_order_date"),
-        F.max("last_order_date").alias("last_order_date"))
-    return out.select(
+    life = customer_lifetime(sales, customers, names)
+    return life.join(products, life.customer_key.eqNullSafe(products.buyer)).select(
         "customer_key", "customer_number",
         F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("customer_name"),
-        "total_orders", "total_sales", "total_quantity", "total_products", "last_order_date",
-        completed_months("first_order_date", "last_order_date").alias("lifespan"))
+        "total_orders", "total_sales", "total_quantity", "total_products", "last_order_date", "lifespan")
 
 
 def product_report_query(sales: str, products: str, as_of, high=50000, mid=10000, tasks: int | None = None) -> str:
