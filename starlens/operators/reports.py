@@ -73,24 +73,23 @@ def _since(start: str, end: str, unit: int) -> str:
     return f"CAST(({key.format(end)} - {key.format(start)}) div {unit} AS INT)"
 
 
-def customer_report_query(sales: str, customers: str, as_of, min_months: int = 12, vip_sales=5000) -> str:
+def customer_report_query(sales: str, customers: str, as_of, min_months: int = 12, vip_sales=5000,
+                          tasks: int | None = None) -> str:
     """The customer report as SQL over two tables, so that it can be published as a view.
 
-    Lines are first reduced to one row per (customer, order), as in `customer_lifetime`.
+    `tasks` is the `task_count` of the order lines. A published view keeps it: with many more
+    lines later its rows stay right, and publishing it again makes its tasks small again.
     """
     day = f"DATE '{as_of}'"
     return f"""
-WITH orders AS (
-  SELECT customer_key, order_number, sum(sales_amount) AS sales, sum(quantity) AS quantity,
-         min(order_date) AS first_date, max(order_date) AS last_date
-  FROM {sales} WHERE order_date IS NOT NULL GROUP BY customer_key, order_number),
+WITH keys AS ({per_key_query(sales, customers, "customer_key", "order_number", tasks, _LIFE)}),
 life AS (
   SELECT c.customer_key, c.customer_number, concat(c.first_name, ' ', c.last_name) AS customer_name,
          {_since("c.birthdate", day, 384)} AS age,
-         count(DISTINCT o.order_number) AS total_orders, CAST(sum(o.sales) AS DECIMAL(28,2)) AS total_sales,
-         sum(o.quantity) AS total_quantity, max(o.last_date) AS last_order_date,
-         {_since("min(o.first_date)", "max(o.last_date)", 32)} AS lifespan
-  FROM orders o LEFT JOIN {customers} c ON o.customer_key = c.customer_key
+         max(k.different) AS total_orders, CAST(sum(k.sales) AS DECIMAL(28,2)) AS total_sales,
+         sum(k.quantity) AS total_quantity, max(k.last_date) AS last_order_date,
+         {_since("min(k.first_date)", "max(k.last_date)", 32)} AS lifespan
+  FROM keys k LEFT JOIN {customers} c ON k.customer_key = c.customer_key
   GROUP BY c.customer_key, c.customer_number, c.first_name, c.last_name, c.birthdate)
 SELECT customer_key, customer_number, customer_name, age,
        CASE WHEN age < 20 THEN 'Under 20' WHEN age <= 29 THEN '20-29' WHEN age <= 39 THEN '30-39'

@@ -389,7 +389,8 @@ def report_customers(spark: SparkSession, folder: str, as_of: str = REPORT_DATE)
     """Lifetime report per buyer, published as `report_customers`; reading the name always
     evaluates the report over the current order lines and customers."""
     return publish_view(spark, "report_customers", customer_report_query(
-        files(table_path(folder, "fact_sales")), files(table_path(folder, "dim_customers")), as_of))
+        files(table_path(folder, "fact_sales")), files(table_path(folder, "dim_customers")), as_of,
+        tasks=task_count(star(spark, folder).sales)))
 
 
 def _report_customers_sql(as_of: str) -> str:

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlens.operators.partitions import task_count
 from starlens.operators.reports import customer_report_query, product_report_query
 from starlens.plans.advanced import REPORT_CUSTOMERS_SQL, REPORT_PRODUCTS_SQL
 from starlens.plans.catalog import PRODUCT_CATALOG_UPSERT_SQL, current_products
@@ -31,8 +32,9 @@ def warehouse_refresh(spark: SparkSession, folder: str, as_of: str = REPORT_DATE
     publish_table(spark, s.customers, "dim_customers", schema)
     publish_table(spark, current_products(spark, folder), "dim_products", schema)
     sales = f"{schema}.fact_sales"
-    publish_view(spark, f"{schema}.report_customers", customer_report_query(sales, f"{schema}.dim_customers", as_of))
-    publish_view(spark, f"{schema}.report_products", product_report_query(sales, f"{schema}.dim_products", as_of))
+    tasks = task_count(spark.table(sales))
+    publish_view(spark, f"{schema}.report_customers", customer_report_query(sales, f"{schema}.dim_customers", as_of, tasks=tasks))
+    publish_view(spark, f"{schema}.report_products", product_report_query(sales, f"{schema}.dim_products", as_of, tasks=tasks))
     measured = []
     for name, column in MEASURED.items():
         total = F.sum(column) if column else F.lit(None)

@@ -20,6 +20,7 @@ GROUPED = {
     "report_products_view": advanced.ADVANCED["report_products"],
     "country_order_value_test": customers.country_order_value_test,
     "customer_product_breadth": advanced.customer_product_breadth,
+    "report_customers": advanced.ADVANCED["report_customers"],
 }
 
 
