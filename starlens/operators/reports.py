@@ -109,7 +109,7 @@ def customer_report(sales: DataFrame, customers: DataFrame, as_of,
                     min_months: int = 12, vip_sales=5000) -> DataFrame:
     """One row per buyer with age, segment, recency, orders, sales, quantity, lifespan,
     average order value and average monthly spend. Undated lines are left out."""
-    query = customer_report_query("{sales}", "{customers}", as_of, min_months, vip_sales)
+    query = customer_report_query("{sales}", "{customers}", as_of, min_months, vip_sales, task_count(sales))
     return sales.sparkSession.sql(query, sales=sales, customers=customers)
 
 

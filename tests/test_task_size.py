@@ -21,6 +21,7 @@ GROUPED = {
     "country_order_value_test": customers.country_order_value_test,
     "customer_product_breadth": advanced.customer_product_breadth,
     "report_customers": advanced.ADVANCED["report_customers"],
+    "report_customers_snapshot": snapshot_source,
 }
 
 
