@@ -12,6 +12,7 @@ from starlens.operators.dimension import attach
 from starlens.operators.explore import as_rows
 from starlens.operators.intervals import day_gaps, histogram_quantiles
 from starlens.operators.ordering import value_positions
+from starlens.operators.partitions import task_count
 from starlens.operators.ranking import rank_n
 from starlens.operators.segments import customer_segment
 from starlens.operators.trends import share
@@ -148,15 +149,23 @@ def category_country_rollup(spark: SparkSession, folder: str) -> DataFrame:
     country stays distinct from a subtotal."""
     s = star(spark, folder)
     lines = s.sales.select("product_key", "customer_key", "order_number", "sales_amount", "quantity")
-    # Lines are summed per order before the country is attached and the levels are expanded;
-    # the order number stays in the key, so orders can still be counted at every level.
-    per_order = (attach(lines, s.products, "product_key", ["category"])
-                 .groupBy("category", "customer_key", "order_number")
+    named = attach(attach(lines, s.products, "product_key", ["category"]), s.customers, "customer_key", ["country"])
+    pair = ("category", "country")
+    per_order = (named.repartition(task_count(s.sales), *pair, "order_number").groupBy(*pair, "order_number")
                  .agg(F.sum("sales_amount").alias("s"), F.sum("quantity").alias("q")))
-    named = attach(per_order, s.customers, "customer_key", ["country"])
-    r = named.rollup("category", "country").agg(
+    # An order counts once at each level: with its first row there. An order has at most one row
+    # for each category and country, so the levels are added up from sums per pair.
+    within = Window.partitionBy("order_number").orderBy(*pair)
+    marked = per_order.withColumns({"place": F.row_number().over(within), "before": F.lag("category").over(within)})
+    ordered, first = F.col("order_number").isNotNull(), F.col("place") == 1
+    per_pair = marked.groupBy(*pair).agg(
+        F.sum("s").alias("s"), F.sum("q").alias("q"), F.count_if(ordered).alias("n0"),
+        F.count_if(ordered & (first | ~F.col("before").eqNullSafe(F.col("category")))).alias("n1"),
+        F.count_if(ordered & first).alias("n3"))
+    r = per_pair.rollup(*pair).agg(
         F.sum("s").cast(MONEY_TOTAL).alias("total_sales"), F.sum("q").alias("total_quantity"),
-        F.count_distinct("order_number").alias("total_orders"), F.grouping_id().alias("g"))
+        *[F.sum(n).alias(n) for n in ("n0", "n1", "n3")], F.grouping_id().alias("g")).withColumn(
+        "total_orders", F.when(F.col("g") == 0, F.col("n0")).when(F.col("g") == 1, F.col("n1")).otherwise(F.col("n3")))
     level = F.when(F.col("g") == 0, "category_country").when(F.col("g") == 1, "category").otherwise("total")
     return r.select(level.alias("level"), "category", "country", "total_sales", "total_quantity",
                     "total_orders")
