@@ -74,8 +74,12 @@ def signup_cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
     signups = read_table(spark, folder, "customer_signups").where("signup_date IS NOT NULL").withColumn(
         "cohort_month", month_start("signup_date"))
     # Lines are summed per customer and day first, so a busy account is few rows in the join.
-    days = star(spark, folder).dated_sales().groupBy("customer_key", "order_date").agg(F.sum("sales_amount").alias("v"))
-    per_month = (days.join(signups, "customer_key").where("order_date >= signup_date")
+    # Both groupings keep nearly a row a line, so their lines are dealt over as many tasks as there is need for.
+    dated = star(spark, folder).dated_sales()
+    tasks = task_count(dated)
+    days = dated.repartition(tasks, "customer_key", "order_date").groupBy("customer_key", "order_date").agg(
+        F.sum("sales_amount").alias("v"))
+    per_month = (days.join(signups, "customer_key").where("order_date >= signup_date").repartition(tasks, "customer_key")
                  .groupBy("cohort_month", "customer_key", completed_months("signup_date", "order_date").alias("month_number"))
                  .agg(F.sum("v").alias("v")))
     first = F.col("month_number") == F.min("month_number").over(Window.partitionBy("customer_key"))
