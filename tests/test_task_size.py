@@ -36,3 +36,11 @@ def test_tasks_grow_with_the_lines(spark, sf0001, monkeypatch, name):
     assert min(counts) > 40
     plan = GROUPED[name](spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert any(f", {n}), REPARTITION_BY_NUM" in plan for n in counts)
+
+
+def test_script_run_publishes_reports_whose_tasks_grow(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 100)
+    runs.advanced_analysis_run(spark, sf0001)
+    tasks = partitions.task_count(star(spark, sf0001).sales)
+    for name in advanced.LIVE_REPORTS:
+        assert f", {tasks}), REPARTITION_BY_NUM" in spark.table(name)._jdf.queryExecution().executedPlan().toString()
