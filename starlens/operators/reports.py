@@ -32,18 +32,25 @@ def per_key_query(lines: str, dimension: str, key: str, value: str, tasks: int |
 
     Lines are dealt by key and value over `tasks` partitions and reduced to one row per pair, so
     a busy key is shared among tasks. Pairs of known keys are then only counted; those of unknown
-    keys are compared once more, since several keys may hold the same value.
+    keys are compared once more, since several keys may hold the same value. Measures need no
+    pairs: they come in one row of their own per key, without a value.
+
+    Each task looks rows up in a hash table of its share of the dimension's keys. Sorting the
+    pairs by key instead would take memory for each one, and most for those of a busy key.
     """
     measures = measures or {}
-    inner = "".join(f", {how}({of}) AS {name}" for name, (how, of) in measures.items())
-    outer = "".join(f", {how}(g.{name}) AS {name}" for name, (how, _) in measures.items())
+    dated = f"FROM {lines} WHERE order_date IS NOT NULL"
     dealt = ", ".join([*([str(tasks)] if tasks else []), key, value])
+    none = "".join(f", NULL AS {name}" for name in measures)
+    rows = f"SELECT {key}, {value}{none} FROM (SELECT /*+ REPARTITION({dealt}) */ {key}, {value} {dated}) GROUP BY {key}, {value}"
+    if measures:
+        inner = "".join(f", {how}({of}) AS {name}" for name, (how, of) in measures.items())
+        rows += f"\n        UNION ALL SELECT {key}, NULL AS {value}{inner} {dated} GROUP BY {key}"
+    outer = "".join(f", {how}(g.{name}) AS {name}" for name, (how, _) in measures.items())
     return f"""
-  SELECT k.{key}, count(IF(k.{key} IS NULL, NULL, g.{value}))
+  SELECT /*+ SHUFFLE_HASH(k) */ k.{key}, count(IF(k.{key} IS NULL, NULL, g.{value}))
          + count(DISTINCT IF(k.{key} IS NULL, g.{value}, NULL)) AS different{outer}
-  FROM (SELECT {key}, {value}{inner}
-        FROM (SELECT /*+ REPARTITION({dealt}) */ * FROM {lines} WHERE order_date IS NOT NULL)
-        GROUP BY {key}, {value}) g
+  FROM ({rows}) g
        LEFT JOIN (SELECT DISTINCT {key} FROM {dimension}) k ON g.{key} = k.{key}
   GROUP BY k.{key}"""
 

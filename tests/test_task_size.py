@@ -38,6 +38,27 @@ def test_tasks_grow_with_the_lines(spark, sf0001, monkeypatch, name):
     assert any(f", {n}), REPARTITION_BY_NUM" in plan for n in counts)
 
 
+def sorted_for_joins(plan):
+    """Columns of all rows that `plan` sorts in order to join them."""
+    children = [plan.children().apply(i) for i in range(plan.children().size())]
+    own = [c.output().apply(i).name() for c in children for i in range(c.output().size())]
+    return set(own if plan.nodeName() == "SortMergeJoin" else []).union(*map(sorted_for_joins, children))
+
+
+@pytest.mark.parametrize("name, counted", [
+    ("customer_report_by_country", {"order_number"}), ("customer_product_breadth", {"order_number", "product_key"}),
+    ("report_customers", {"order_number"}), ("report_products", {"order_number", "customer_key"})])
+def test_large_dimension_needs_no_sorted_orders(spark, sf0001, name, counted):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as if the dimension were too large to send to every task
+    try:
+        columns = sorted_for_joins(GROUPED[name](spark, sf0001)._jdf.queryExecution().sparkPlan())
+    finally:
+        spark.conf.set(limit, before)
+    assert columns and not columns & counted
+
+
 def test_script_run_publishes_reports_whose_tasks_grow(spark, sf0001, monkeypatch):
     monkeypatch.setattr(partitions, "ROWS_PER_TASK", 100)
     runs.advanced_analysis_run(spark, sf0001)
