@@ -65,3 +65,15 @@ def test_script_run_publishes_reports_whose_tasks_grow(spark, sf0001, monkeypatc
     tasks = partitions.task_count(star(spark, sf0001).sales)
     for name in advanced.LIVE_REPORTS:
         assert f", {tasks}), REPARTITION_BY_NUM" in spark.table(name)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_script_run_publishes_reports_that_sort_no_orders(spark, sf0001):
+    runs.advanced_analysis_run(spark, sf0001)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        columns = [sorted_for_joins(spark.table(name)._jdf.queryExecution().sparkPlan()) for name in advanced.LIVE_REPORTS]
+    finally:
+        spark.conf.set(limit, before)
+    assert all(columns) and "order_number" not in set().union(*columns)
